@@ -12,6 +12,8 @@ def spread(df: DataFrame) -> DataFrame:
     and tagging would then run in one task.  Large inputs already scan into
     many partitions, so nothing changes for them and no shuffle is added.
     """
+    if df.isStreaming:
+        return df
     parallelism = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < parallelism:
         return df.repartition(parallelism)

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from furorscope.session import checkpoint_root
+
 _ROW_BITS = 33  # monotonically_increasing_id keeps the row index in the low 33 bits
 
 
@@ -17,6 +19,7 @@ def global_rank(df: DataFrame, order: list[Column], name: str = "rank") -> DataF
     counts (one row per partition).  No task ever holds more than one
     partition of the result.
     """
+    checkpoint_root(df.sparkSession)
     sorted_df = (
         df.repartitionByRange(*order)
         .sortWithinPartitions(*order)

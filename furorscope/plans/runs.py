@@ -314,3 +314,21 @@ def fetch_summary(spark: SparkSession, base: str) -> DataFrame:
 
 def language_mix(spark: SparkSession, base: str) -> DataFrame:
     return audit.language_mix(Landing(spark, base).posts())
+
+
+# Stream results computed over the whole landed table
+
+
+def watermark_dedupe(spark: SparkSession, base: str) -> DataFrame:
+    """What the two-minute watermark dedupe stream keeps, one fetch per micro-batch."""
+    from furorscope.operators.dedupe import dedupe_by_watermark
+
+    return dedupe_by_watermark(Landing(spark, base).posts())
+
+
+def scheduled_ingest_backfill(spark: SparkSession, base: str) -> DataFrame:
+    """Every minute tick of the scheduled ingest over the landed period."""
+    from furorscope.streaming.schedule import backfill
+
+    land = Landing(spark, base)
+    return backfill(land.posts(), land.lexicon(), land.stop_words())

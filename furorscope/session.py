@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -31,14 +32,26 @@ def build_session(app_name: str = "furorscope", master: str | None = None, **ove
     return builder.getOrCreate()
 
 
+def checkpoint_root(spark: SparkSession) -> str:
+    """The session's checkpoint folder (``spark.checkpoint.dir``).
+
+    On a cluster it must be set to a shared, fault-tolerant folder.  A local
+    session without one gets a fresh temporary folder, since every task runs
+    on this machine anyway.
+    """
+    sc = spark.sparkContext
+    root = sc.getCheckpointDir()
+    if root:
+        return root
+    if not sc.master.startswith("local"):
+        raise RuntimeError("spark.checkpoint.dir is not set; set it to a shared folder")
+    sc.setCheckpointDir(tempfile.mkdtemp(prefix="furorscope-"))
+    return sc.getCheckpointDir()
+
+
 def work_path(spark: SparkSession, label: str) -> str:
     """A fresh folder name under the session's checkpoint folder.
 
-    The checkpoint folder is the shared, fault-tolerant place the cluster
-    names in ``spark.checkpoint.dir``; tables and stream checkpoints that a
-    job makes for itself live there.
+    Tables and stream checkpoints that a job makes for itself live there.
     """
-    root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set; set it to a shared folder")
-    return f"{root.rstrip('/')}/{label}-{uuid.uuid4().hex[:12]}"
+    return f"{checkpoint_root(spark).rstrip('/')}/{label}-{uuid.uuid4().hex[:12]}"
