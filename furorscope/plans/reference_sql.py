@@ -58,8 +58,18 @@ tokens AS (
 authored AS (SELECT * FROM tokens WHERE {keep})"""
 
 
-# The fact rows: selected velmora posts tagged with every lexicon emotion of every token.
-FACT_CTES = f"""WITH {_SELECTED},
+_SELECTED_OWN_TERM = r"""
+selected AS (
+  SELECT * FROM posts
+  WHERE search IS NOT NULL
+    AND regexp_matches(lower(tweet), '(^|[^\p{L}\p{N}])' || lower(search) || '([^\p{L}\p{N}]|$)')
+    AND language = 'en' AND retweet IS DISTINCT FROM true
+)"""
+
+
+def _fact_ctes(selected: str, by: str = "") -> str:
+    part = f"PARTITION BY {by}id" if by else "PARTITION BY id"
+    return f"""WITH {selected},
 flat AS ({_flat("selected")}),{_token_ctes("flat")},
 lex AS (SELECT DISTINCT word, sentiment FROM lexicon WHERE word IS NOT NULL AND sentiment IS NOT NULL),
 f AS (
@@ -67,19 +77,26 @@ f AS (
   FROM authored a JOIN lex l ON a.token = l.word
 ),
 snap AS (
-  SELECT DISTINCT id, date, username, tweet, nlikes, nreplies, nretweets, tweet_analysis, sentiment
+  SELECT DISTINCT {by}id, date, username, tweet, nlikes, nreplies, nretweets, tweet_analysis, sentiment
   FROM f WHERE sentiment IN ('anger', 'disgust', 'fear')
 ),
 threats AS (
-  SELECT id, date, username, negativity_factor, tweet, nlikes, nreplies, nretweets FROM (
-    SELECT *, count(*) OVER (PARTITION BY id) AS negativity_factor,
-      row_number() OVER (PARTITION BY id ORDER BY nlikes DESC NULLS LAST, nreplies DESC NULLS LAST,
+  SELECT {by}id, date, username, negativity_factor, tweet, nlikes, nreplies, nretweets FROM (
+    SELECT *, count(*) OVER ({part}) AS negativity_factor,
+      row_number() OVER ({part} ORDER BY nlikes DESC NULLS LAST, nreplies DESC NULLS LAST,
         nretweets DESC NULLS LAST, date DESC NULLS LAST, username DESC NULLS LAST, tweet DESC NULLS LAST) AS _rn
     FROM snap
   ) WHERE _rn = 1
 )
 """
 
+
+# The fact rows: selected velmora posts tagged with every lexicon emotion of every token.
+FACT_CTES = _fact_ctes(_SELECTED)
+
+# The same over every post that mentions its own fetch's term, threats per term.
+ALL_TERMS_FACT_CTES = _fact_ctes(_SELECTED_OWN_TERM, by="search, ")
+
 _HOUR = "to_timestamp(floor(epoch(date) / 3600) * 3600)"
 _MINUTE = "to_timestamp(floor(epoch(date) / 60) * 60)"
 _DAY = "(DATE '1970-01-01' + CAST(floor(epoch(date) / 86400) AS INTEGER))"
@@ -232,6 +249,16 @@ SELECT token, count(*) AS occurrences, count(DISTINCT id) AS posts FROM authored
 WHERE NOT EXISTS (SELECT 1 FROM lexicon l WHERE l.word = a.token) GROUP BY token
 """
 
+INGEST_ALL_TERMS = ALL_TERMS_FACT_CTES + "SELECT * FROM f"
+
+ACTIVE_THREATS_BY_TERM = ALL_TERMS_FACT_CTES + "SELECT * FROM threats"
+
+TERM_EMOTION_PROFILE = ALL_TERMS_FACT_CTES + """
+SELECT search, sentiment, count(*) AS n,
+  CAST(count(*) AS DOUBLE) / sum(count(*)) OVER (PARTITION BY search) AS share
+FROM f GROUP BY search, sentiment
+"""
+
 # Post-level jobs
 
 SELECT_POSTS = f"WITH {_SELECTED} SELECT * FROM selected"
@@ -367,4 +394,7 @@ BY_JOB = {
     "refetch_changes": REFETCH_CHANGES,
     "fetch_summary": FETCH_SUMMARY,
     "language_mix": LANGUAGE_MIX,
+    "ingest_all_terms": INGEST_ALL_TERMS,
+    "active_threats_by_term": ACTIVE_THREATS_BY_TERM,
+    "term_emotion_profile": TERM_EMOTION_PROFILE,
 }
