@@ -26,33 +26,41 @@ VERSION = "_version"
 PARTIAL_BATCH = "_batch_id"
 
 
-def _write_version(result: DataFrame, out_path: str, version: int) -> None:
-    """Write a whole result as version ``version``; older versions are pruned.
+class _VersionWriter:
+    """Writes whole results as numbered versions under one folder.
 
-    Each version is its own partition, replaced if the batch is replayed;
-    versions two or more behind are deleted by the Hadoop file system of
-    the output path, so readers of the latest or previous version are safe.
+    Each version is its own partition, replaced if its batch is replayed.
+    Versions that this writer itself wrote and that are two or more behind
+    the newest are deleted, so readers of the latest or previous version are
+    safe and nothing written by another run is touched.
     """
-    spark = result.sparkSession
-    (
-        result.withColumn(VERSION, F.lit(version).cast("bigint"))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(VERSION)
-        .parquet(out_path)
-    )
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    root = jvm.org.apache.hadoop.fs.Path(out_path)
-    fs = root.getFileSystem(conf)
-    for status in fs.listStatus(root):
-        name = status.getPath().getName()
-        if name.startswith(f"{VERSION}=") and int(name.split("=", 1)[1]) < version - 1:
-            fs.delete(status.getPath(), True)
+
+    def __init__(self, out_path: str):
+        self.out_path = out_path
+        self.written: list[int] = []
+
+    def __call__(self, result: DataFrame, version: int) -> None:
+        spark = result.sparkSession
+        (
+            result.withColumn(VERSION, F.lit(version).cast("bigint"))
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(VERSION)
+            .parquet(self.out_path)
+        )
+        self.written.append(version)
+        stale = [v for v in self.written if v < version - 1]
+        if stale:
+            jvm = spark.sparkContext._jvm
+            root = jvm.org.apache.hadoop.fs.Path(self.out_path)
+            fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+            for v in stale:
+                fs.delete(jvm.org.apache.hadoop.fs.Path(root, f"{VERSION}={v}"), True)
+            self.written = [v for v in self.written if v >= version - 1]
 
 
 def read_latest(spark: SparkSession, out_path: str) -> DataFrame:
-    """The newest complete version written by :func:`_write_version`."""
+    """The newest complete version of a result written after each trigger."""
     versions = spark.read.parquet(out_path)
     latest = versions.agg(F.max(VERSION)).first()[0]
     return versions.where(F.col(VERSION) == latest).drop(VERSION)
@@ -71,7 +79,7 @@ def start_live_counts(
     counts = fact_stream.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
     return (
         counts.writeStream.outputMode("complete")
-        .foreachBatch(lambda df, batch_id: _write_version(df, out_path, batch_id))
+        .foreachBatch(_VersionWriter(out_path))
         .option("checkpointLocation", checkpoint)
         .queryName(name)
         .trigger(**trigger)
@@ -155,9 +163,10 @@ def start_threat_refresh(
     the stream.
     """
     trigger = trigger or {"processingTime": "60 seconds"}
+    write = _VersionWriter(out_path)
 
     def refresh(batch: DataFrame, batch_id: int) -> None:
-        _write_version(active_threats1(read_table()), out_path, batch_id)
+        write(active_threats1(read_table()), batch_id)
 
     return (
         fact_stream.select("id").writeStream.foreachBatch(refresh)

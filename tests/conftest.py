@@ -16,8 +16,6 @@ sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 os.environ["TZ"] = "UTC"
 time.tzset()
 
-from furorscope.schema import POSTS  # noqa: E402  (path set above)
-
 
 @pytest.fixture(scope="session")
 def data_root() -> str:
@@ -49,9 +47,15 @@ def scratch() -> str:
 BASE_TIME = dt.datetime(2026, 3, 2, 0, 0, 0, tzinfo=dt.timezone.utc)
 
 
+def _post_fields() -> list[str]:
+    from furorscope.schema import POSTS
+
+    return POSTS.fieldNames()
+
+
 def post(id, tweet, username="u", name="U", nlikes=0, fetch_id=0, date=None, **extra) -> dict:
     """One posts row with every column; unspecified columns get plain values."""
-    row = {f: None for f in POSTS.fieldNames()}
+    row = {f: None for f in _post_fields()}
     row.update(
         id=id,
         conversation_id=id,
@@ -81,6 +85,8 @@ def post(id, tweet, username="u", name="U", nlikes=0, fetch_id=0, date=None, **e
 
 
 def posts_frame(spark, rows):
+    from furorscope.schema import POSTS
+
     return spark.createDataFrame([tuple(r[f] for f in POSTS.fieldNames()) for r in rows], POSTS)
 
 

@@ -56,7 +56,10 @@ def test_ingest_restart_and_replay_equal_batch(spark, data_root, scratch):
 
 def test_dedupe_stream_matches_batch(spark, scratch):
     t = dt.datetime(2026, 3, 2, 0, 0, tzinfo=dt.timezone.utc)
-    at = lambda minute, second=0: t + dt.timedelta(minutes=minute, seconds=second)
+
+    def at(minute, second=0):
+        return t + dt.timedelta(minutes=minute, seconds=second)
+
     fetches = [
         [post(1, "the outage", date=at(10), fetch_id=0), post(2, "the outage", date=at(10), fetch_id=0)],
         [
