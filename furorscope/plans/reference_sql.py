@@ -273,6 +273,8 @@ KEYWORD_SEARCH = " UNION ALL ".join(
     for t in ("velmora", "quorix", "tandrel", "brisca pay")
 )
 
+FLATTEN_LISTS = f"SELECT id, fetch_id, hashtags, cashtags, urls, photos, reply_to FROM ({_flat('posts')})"
+
 CLEAN_TEXT = f"SELECT id, fetch_id, {_CLEAN} AS clean_text FROM posts"
 
 SPLIT_PIECES = f"WITH {_token_ctes('posts').lstrip()} SELECT id, fetch_id, CAST(piece_pos AS INTEGER) AS piece_pos, piece FROM kept"
@@ -383,6 +385,7 @@ BY_JOB = {
     "load_stop_words": LOAD_STOP_WORDS,
     "keyword_search": KEYWORD_SEARCH,
     "clean_text": CLEAN_TEXT,
+    "flatten_lists": FLATTEN_LISTS,
     "split_pieces": SPLIT_PIECES,
     "word_tokens": WORD_TOKENS,
     "author_filter": AUTHOR_FILTER,
