@@ -41,6 +41,20 @@ def threat_posts_per_minute(threats: DataFrame) -> DataFrame:
     )
 
 
+
+def threat_trend_by_term(threats_by_term: DataFrame) -> DataFrame:
+    """Ranked threat posts per search term and UTC hour of posting.
+
+    ``threats_by_term`` holds one scored row per (search, id); each term's
+    timeline can then be compared with the others hour by hour.  A partial
+    aggregation, so a hot term or hour is combined before the shuffle.
+    """
+    return threats_by_term.groupBy("search", utc_floor(F.col("date"), HOUR).alias("hour_start")).agg(
+        F.count(F.lit(1)).alias("threat_posts"),
+        F.max("negativity_factor").alias("max_negativity"),
+        F.sum("negativity_factor").alias("total_negativity"),
+    )
+
 def _post_owners(fact: DataFrame, threats: DataFrame, owner: str) -> DataFrame:
     """(owner, id, negativity_factor) for every owner value on a threat post's rows."""
     owners = fact.select(owner, "id").distinct()

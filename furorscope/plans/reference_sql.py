@@ -253,6 +253,12 @@ INGEST_ALL_TERMS = ALL_TERMS_FACT_CTES + "SELECT * FROM f"
 
 ACTIVE_THREATS_BY_TERM = ALL_TERMS_FACT_CTES + "SELECT * FROM threats"
 
+THREAT_TREND_BY_TERM = ALL_TERMS_FACT_CTES + f"""
+SELECT search, {_HOUR} AS hour_start, count(*) AS threat_posts, max(negativity_factor) AS max_negativity,
+  CAST(sum(negativity_factor) AS BIGINT) AS total_negativity
+FROM threats GROUP BY ALL
+"""
+
 TERM_EMOTION_PROFILE = ALL_TERMS_FACT_CTES + """
 SELECT search, sentiment, count(*) AS n,
   CAST(count(*) AS DOUBLE) / sum(count(*)) OVER (PARTITION BY search) AS share
@@ -400,4 +406,5 @@ BY_JOB = {
     "ingest_all_terms": INGEST_ALL_TERMS,
     "active_threats_by_term": ACTIVE_THREATS_BY_TERM,
     "term_emotion_profile": TERM_EMOTION_PROFILE,
+    "threat_trend_by_term": THREAT_TREND_BY_TERM,
 }

@@ -246,6 +246,11 @@ def threat_posts_per_minute(spark: SparkSession, base: str) -> DataFrame:
     return analytics.threat_posts_per_minute(_threats(spark, base))
 
 
+
+def threat_trend_by_term(spark: SparkSession, base: str) -> DataFrame:
+    """Threat posts per hour for each tracked term, from the all-terms tagging."""
+    return analytics.threat_trend_by_term(threats.score(_all_terms_fact(spark, base), by=["search"]))
+
 def hostile_authors(spark: SparkSession, base: str) -> DataFrame:
     fact = _fact(spark, base)
     return analytics.hostile_authors(threats.score(fact), fact)
