@@ -86,6 +86,17 @@ def register_views(fact: DataFrame) -> None:
     duplicates.dupe_checker(fact).createOrReplaceTempView("dupe_checker")
 
 
+def _rows_and_keys(fact: DataFrame) -> tuple[int, int]:
+    """Row count and purge-key count of ``fact`` in one scan.
+
+    Rows are counted per key with map-side combining, so a hot key reaches
+    the shuffle as one partial count per map task.
+    """
+    per_key = fact.groupBy(*duplicates.PURGE_KEY).agg(F.count(F.lit(1)).alias("n"))
+    totals = per_key.agg(F.sum("n").alias("rows"), F.count(F.lit(1)).alias("keys")).first()
+    return int(totals["rows"] or 0), int(totals["keys"])
+
+
 def purge(
     table: FactTable, new_path: str, stop_first: Iterable[StreamingQuery] = ()
 ) -> int:
@@ -103,8 +114,7 @@ def purge(
             q.awaitTermination()
     spark = table.spark
     current = table.read()
-    before = current.count()
-    keys = current.select(*duplicates.PURGE_KEY).distinct().count()
+    before, keys = _rows_and_keys(current)
     staged = FactTable(spark, f"{table.name}_purge_{uuid.uuid4().hex[:8]}", new_path).ensure()
     staged.write_fetches(duplicates.keep_first(current))
     after = staged.read().count()
