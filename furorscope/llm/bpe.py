@@ -13,7 +13,8 @@ from __future__ import annotations
 import os
 import re
 from array import array
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
+from functools import lru_cache
 from itertools import pairwise
 
 import numpy as np
@@ -28,8 +29,10 @@ from furorscope.llm.words import _BYTE_VALUES, _INVERSE_POWERS, _POWERS, flat_by
 
 #: Bytes that the rolling hash sees, and the mean bytes between cuts.
 WINDOW, MEAN_CHUNK = 24, 1024
-#: What a task remembers of chunks and words; beyond that it forgets them all and goes on.
-REMEMBERED_BYTES, REMEMBERED_WORDS = 8_000_000, 400_000
+#: Text bytes encoded at a time: more of them share more words.
+SLICE_BYTES = 8_000_000
+#: What a Python worker remembers of chunks and words. Beyond that it forgets all chunks, and the words not seen lately.
+REMEMBERED_BYTES, REMEMBERED_WORDS = 8_000_000, 300_000
 
 _WORD = re.compile(r"[ \n]?[^ \n]+|[ \n]")
 
@@ -64,6 +67,20 @@ def cuts(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]
     return starts, np.searchsorted(starts, offsets)
 
 
+def _touching(data: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """A number for the character before each place, the byte there and the character after it."""
+    padded = np.concatenate([np.zeros(4, np.uint8), data, np.zeros(5, np.uint8)])
+    out = padded[at + 4].astype(np.uint64)
+    open_before, open_after = np.ones(len(at), bool), np.ones(len(at), bool)
+    for k in range(4):
+        before, after = padded[at + 3 - k], padded[at + 5 + k]
+        open_after &= (k == 0) | (after & 0xC0 == 0x80)
+        for byte, taken in ((before, open_before), (after, open_after)):
+            out = mix(out) + np.where(taken, byte, 0).astype(np.uint64) + np.uint64(1)
+        open_before &= before & 0xC0 == 0x80
+    return out
+
+
 class ChunkEncoder:
     """Encodes and decodes texts by chunks, and remembers what it has encoded.
 
@@ -78,17 +95,29 @@ class ChunkEncoder:
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.words: dict[str, bytes] = {}
-        self.chunks: dict[bytes, tuple[bytes, str, str]] = {}
+        #: Without a decoder of its own, a tokenizer decodes ids one by one and puts spaces between them.
+        self.decodes_apart = self.tokenizer.decoder is None
+        self.words: dict[str, tuple[bytes, str]] = {}
+        self.older_words: dict[str, tuple[bytes, str]] = {}
+        self.chunks: dict[bytes, tuple[bytes, str, str, str]] = {}
         self.chunk_bytes = 0
         self.joins: dict[str, bool] = {}
 
-    def _learn(self, words: set[str]) -> None:
-        new = [w for w in words if w not in self.words]
-        if len(self.words) + len(new) > REMEMBERED_WORDS:
-            self.words, new = {}, list(words)
-        found = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
-        self.words.update((w, array("I", e.ids).tobytes()) for w, e in zip(new, found, strict=True))
+    def _known(self, words: list[str]) -> list[tuple[bytes, str]]:
+        """Ids and decoded text of each word."""
+        if len(self.words) > REMEMBERED_WORDS:
+            self.words, self.older_words = {}, self.words
+        known, older = self.words, self.older_words
+        new = [w for w in words if w not in known]
+        known.update((w, older[w]) for w in new if w in older)
+        new = [w for w in new if w not in older]
+        found = [e.ids for e in self.tokenizer.encode_batch_fast(new, add_special_tokens=False)]
+        plain = self._decode(found) if self.decodes_apart else [""] * len(new)
+        known.update((w, (array("I", x).tobytes(), t)) for w, x, t in zip(new, found, plain, strict=True))
+        return [known[w] for w in words]
+
+    def _decode(self, ids: list[list[int]]) -> list[str]:
+        return self.tokenizer.decode_batch(ids, skip_special_tokens=False)
 
     def _agrees(self, left: str, right: str) -> bool:
         """Whether the two encode to the same ids apart as together; tried once for the characters that touch."""
@@ -98,50 +127,78 @@ class ChunkEncoder:
             self.joins[key] = a + b == both
         return self.joins[key]
 
-    def _joined(self, parts: list[str]) -> list[str]:
-        """The parts, with those in one whose join would change the ids."""
-        if all(self.joins.get(k) for k in {a[-1] + b[:2] for a, b in pairwise(parts)}):
-            return parts
-        out = parts[:1]
-        for before, part in pairwise(parts):
-            if self._agrees(before, part):
-                out.append(part)
+    def _in_one(self, chunk: str) -> tuple[bytes, str]:
+        """Ids and decoded text of a chunk some of whose words have to be encoded in one."""
+        parts: list[str] = []
+        before = ""
+        for word in _WORD.findall(chunk):
+            if parts and not self._agrees(before, word):
+                parts[-1] += word
             else:
-                out[-1] += part
+                parts.append(word)
+            before = word
+        found = self._known(parts)
+        return b"".join([x for x, _ in found]), " ".join([t for _, t in found if t])
+
+    def _encode(self, chunks: list[bytes]) -> dict[bytes, tuple[bytes, str, str, str]]:
+        """Ids, first and last word and decoded text of each chunk."""
+        data = np.frombuffer(b"".join(chunks), np.uint8)
+        ends = np.cumsum([len(c) for c in chunks])
+        starts = np.unique(np.concatenate([[0], ends[:-1], np.flatnonzero((data == 32) | (data == 10))]))
+        offsets = pa.py_buffer(np.append(starts, len(data)).astype(np.int32))
+        words = pa.StringArray.from_buffers(len(starts), offsets, pa.py_buffer(data)).dictionary_encode()
+        names, index = words.dictionary.to_pylist(), words.indices.to_numpy()
+        last = np.searchsorted(starts, ends)
+        first = np.concatenate([[0], last[:-1]])
+
+        keys = pa.array(_touching(data, starts[1:])).dictionary_encode()
+        kind = keys.indices.to_numpy()
+        places = np.zeros(len(keys.dictionary), np.int64)
+        places[kind] = np.arange(len(kind))
+        apart = [self._agrees(names[index[i]], names[index[i + 1]]) for i in places.tolist()]
+        broken = np.concatenate([[False], ~np.array(apart, bool)[kind]])
+        broken[first] = False
+        broken = np.concatenate([[0], np.cumsum(broken)])
+
+        found = self._known(names)
+        ids = pa.array([x for x, _ in found], pa.binary()).take(words.indices)
+        plain = pa.array([t.encode() + b" " * bool(t) for _, t in found], pa.binary()).take(words.indices)
+        out = {}
+        bounds = [np.frombuffer(x.buffers()[1], np.int32) for x in (ids, plain)]
+        raw = [(x.buffers()[2] or pa.py_buffer(b"")).to_pybytes() for x in (ids, plain)]
+        for c, a, b in zip(chunks, first.tolist(), last.tolist(), strict=True):
+            own, text = (x[y[a] : y[b]] for x, y in zip(raw, bounds, strict=True))
+            text = text[:-1].decode()
+            if broken[b] > broken[a]:
+                own, text = self._in_one(c.decode())
+            out[c] = own, names[index[a]], names[index[b - 1]], text
         return out
 
-    def _encode(self, chunks: Iterable[bytes]) -> dict[bytes, tuple[bytes, str, str]]:
-        """Ids, first and last word of each chunk."""
-        parts = {c: self._joined(_WORD.findall(c.decode())) for c in chunks}
-        self._learn({w for own in parts.values() for w in own})
-        return {c: (b"".join([self.words[w] for w in own]), own[0], own[-1]) for c, own in parts.items()}
-
-    def encode(self, texts: pa.Array) -> list[bytes]:
-        """The ids of each text as little-endian unsigned 32-bit integers."""
+    def encode(self, texts: pa.Array) -> tuple[list[bytes], list[str]]:
+        """The ids of each text as little-endian unsigned 32-bit integers, and the text that they decode to."""
         data, offsets = flat_bytes(texts)
         starts, firsts = cuts(data, offsets)
         raw, ends = data.tobytes(), np.append(starts[1:], len(data))
         pieces = [raw[a:b] for a, b in zip(starts.tolist(), ends.tolist(), strict=True)]
         if self.chunk_bytes > REMEMBERED_BYTES:
             self.chunks, self.chunk_bytes = {}, 0
-        new = self._encode({c for c in pieces if c not in self.chunks})
+        new = self._encode([*{c for c in pieces if c not in self.chunks}])
         self.chunks |= new
         self.chunk_bytes += sum(map(len, new))
-        out = []
+        out, plain = [], []
         for a, b in pairwise(firsts.tolist()):
             own = [self.chunks[c] for c in pieces[a:b]]
-            if all(self._agrees(x[2], y[1]) for x, y in pairwise(own)):
-                out.append(b"".join([x[0] for x in own]))
-            else:
-                out.append(self._encode([whole := b"".join(pieces[a:b])])[whole][0])
-        return out
-
-    def decode(self, ids: list[bytes]) -> list[str]:
-        return self.tokenizer.decode_batch([array("I", x).tolist() for x in ids], skip_special_tokens=False)
+            if not all(self._agrees(x[2], y[1]) for x, y in pairwise(own)):
+                own = [*self._encode([b"".join(pieces[a:b])]).values()]
+            out.append(b"".join([x[0] for x in own]))
+            plain.append(" ".join([x[3] for x in own if x[3]]))
+        return out, plain if self.decodes_apart else self._decode([array("I", x).tolist() for x in out])
 
 
-def _local(path: str) -> str:
-    return path if os.path.exists(path) else SparkFiles.get(os.path.basename(path))
+@lru_cache(maxsize=1)
+def _encoder(path: str) -> ChunkEncoder:
+    """One for all tasks of a Python worker."""
+    return ChunkEncoder(path if os.path.exists(path) else SparkFiles.get(os.path.basename(path)))
 
 
 def gather_shared(docs: DataFrame, text: str = "text") -> DataFrame:
@@ -178,16 +235,12 @@ def encode_texts(docs: DataFrame, tokenizer: str, text: str = "text") -> DataFra
     text, which has no ids and decodes to an empty text. The rows come in
     another order. Columns named like a new column are replaced.
     """
-    encoders: list[ChunkEncoder] = []
-
     def compute(texts: pa.Array) -> list[pa.Array]:
-        if not encoders:
-            encoders.append(ChunkEncoder(_local(tokenizer)))
-        ids = encoders[0].encode(texts)
+        ids, plain = _encoder(tokenizer).encode(texts)
         return [
             pa.array(ids, pa.binary()),
             pa.array([len(x) // 4 for x in ids], pa.int64()),
-            pa.array(encoders[0].decode(ids), pa.string()),
+            pa.array(plain, pa.string()),
         ]
 
-    return map_texts(gather_shared(docs, text), text, FIELDS, compute)
+    return map_texts(gather_shared(docs, text), text, FIELDS, compute, SLICE_BYTES)

@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructField, StructType
 
-from furorscope.llm.words import slices
+from furorscope.llm.words import SLICE_BYTES, slices
 
 
 def map_texts(
@@ -16,10 +16,11 @@ def map_texts(
     text: str,
     fields: list[StructField],
     compute: Callable[[pa.Array], list[pa.Array]],
+    slice_bytes: int = SLICE_BYTES,
 ) -> DataFrame:
     """``docs`` with one more column for each of ``fields``, computed from the text column.
 
-    ``compute`` gets a few megabytes of texts at a time. A column of ``docs``
+    ``compute`` gets about ``slice_bytes`` of texts at a time. A column of ``docs``
     whose name equals that of a new one, ignoring case, is replaced by it.
     """
     new = {f.name.lower() for f in fields}
@@ -29,7 +30,7 @@ def map_texts(
     names = schema.fieldNames()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, at):
+        for batch in slices(batches, at, slice_bytes):
             yield pa.RecordBatch.from_arrays([*(batch.column(i) for i in kept), *compute(batch.column(at))], names)
 
     return docs.mapInArrow(run, schema)
