@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from furorscope.llm import bpe, containment, line_rules, surrogates, warc, wrappers
+from furorscope.llm import bpe, containment, line_rules, near_duplicates, surrogates, warc, wrappers
 from furorscope.session import work_path
 
 #: The key of surrogates for runs that nobody needs to repeat; jobs on real data set their own.
@@ -33,6 +33,11 @@ def page_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
     return pages.withColumn("n_chars", F.length("text").cast("long"))
 
 
+def near_copies(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document with its group of near copies, by 4-word shingles."""
+    return near_duplicates.group_near_duplicates(_documents(spark, sf_dir), width=4)
+
+
 def archived_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every page as a record of an archive, written and read back; repeated payloads are stored once."""
     path = work_path(spark, "archives")
