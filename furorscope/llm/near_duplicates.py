@@ -9,12 +9,14 @@ least one bucket. Pairs that just reach the usual similarity of 0.8 and differ
 in more numbers still meet all but once in 70,000 times.
 
 Buckets may be huge. So a bucket's members are first linked to its least one
-only. What that leaves apart is compared by signatures, block by block.
+only. Buckets that this leaves in parts are gathered into clusters, whose members
+are compared block by block.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -28,8 +30,8 @@ from furorscope.llm.words import distinct, mix, shingles, slices, words
 PARTS, CHUNK = 128, 8
 #: Signatures of a pair with the wanted similarity differ in at most so many numbers more than expected, in standard deviations.
 DEVIATIONS = 5
-#: Members of a bucket that are compared with each other in one go.
-BLOCK = 512
+#: Members of a cluster that are compared with each other in one go.
+BLOCK = 256
 
 _ODD = mix(np.arange(1, PARTS + 1, dtype=np.uint64)) | np.uint64(1)
 _MASK = mix(np.arange(1001, PARTS + 1001, dtype=np.uint64))
@@ -85,31 +87,38 @@ def index(sets: DataFrame) -> DataFrame:
     return sets.select("id", "signature").mapInArrow(run, "key long, id long")
 
 
-def confirm(pairs: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
-    """The ``pairs`` (``a``, ``b``) whose full sets share at least ``percent`` of their union."""
+def full_sets(rows: DataFrame, width: int) -> DataFrame:
+    """``id``, ``to`` and ``own``, the sorted hashes of the text's shingles, for ``id``, ``to`` and ``text``."""
 
-    def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, 2):
             found = words(batch.column(2))
             values, offsets = distinct(*shingles(found.hashes, found.offsets, width))
             own = [values[a:b].tobytes() for a, b in zip(offsets[:-1], offsets[1:], strict=True)]
-            yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(own, pa.binary())], ["a", "b", "own"])
+            yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(own, pa.binary())], ["id", "to", "own"])
+
+    return rows.select("id", "to", "text").mapInArrow(run, "id long, to long, own binary")
+
+
+def similar(x: np.ndarray, y: np.ndarray, percent: int) -> bool:
+    """Whether two sorted sets share at least ``percent`` of their union."""
+    shared = np.count_nonzero(y[np.minimum(np.searchsorted(y, x), len(y) - 1)] == x)
+    return bool(100 * shared >= percent * (len(x) + len(y) - shared))
+
+
+def confirm(pairs: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
+    """The ``pairs`` (``a``, ``b``) whose full sets share at least ``percent`` of their union."""
 
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            kept = []
-            for x, y in zip(batch.column(2), batch.column(3), strict=True):
-                x, y = (np.frombuffer(s.as_buffer(), np.uint64) for s in (x, y))
-                shared = np.count_nonzero(y[np.minimum(np.searchsorted(y, x), len(y) - 1)] == x)
-                kept.append(100 * shared >= percent * (len(x) + len(y) - shared))
+            sets = [[np.frombuffer(s.as_buffer(), np.uint64) for s in batch.column(k)] for k in (2, 3)]
+            kept = [similar(x, y, percent) for x, y in zip(*sets, strict=True)]
             yield batch.select([0, 1]).filter(pa.array(kept, pa.bool_()))
 
-    schema = "a long, b long, own binary"
-    left = docs.join(pairs, docs.id == pairs.a).select("a", "b", "text").mapInArrow(sets, schema)
-    hubs = pairs.select("b").distinct()
-    right = docs.join(hubs, docs.id == hubs.b).select(F.col("b").alias("a"), "b", "text").mapInArrow(sets, schema)
-    both = left.join(right.select("b", F.col("own").alias("other")), "b")
-    return both.select("a", "b", "own", "other").mapInArrow(compare, "a long, b long")
+    left = full_sets(docs.join(pairs.select(F.col("a").alias("id"), F.col("b").alias("to")), "id"), width)
+    right = full_sets(docs.join(pairs.select(F.col("b").alias("id")).distinct(), "id").withColumn("to", F.col("id")), width)
+    both = left.join(right.select("to", F.col("own").alias("other")), "to")
+    return both.select(F.col("id").alias("a"), F.col("to").alias("b"), "own", "other").mapInArrow(run, "a long, b long")
 
 
 def _named(frame: DataFrame, labels: DataFrame, column: str, name: str) -> DataFrame:
@@ -123,52 +132,55 @@ def _apart(pairs: DataFrame, labels: DataFrame) -> DataFrame:
     return _named(_named(pairs, labels, "a", "_a"), labels, "b", "_b").where("_a != _b").drop("_a", "_b")
 
 
-def compare_blocks(members: DataFrame, most: int) -> DataFrame:
-    """Pairs of a bucket's members of different components whose signatures differ in at most ``most`` numbers.
+def compare_blocks(members: DataFrame, percent: int) -> DataFrame:
+    """Links between members of a cluster that are in different components so far.
 
-    ``members`` has ``key``, ``id``, ``component`` and ``signature``. A bucket
-    is cut into blocks of about `BLOCK` rows, and each pair of blocks is a
-    group of its own, so that a large bucket is spread over many tasks.
+    ``members`` has ``cluster``, ``id``, ``component``, ``signature`` and
+    ``own``. A cluster is cut into blocks of about `BLOCK` rows, and each pair
+    of blocks is a group of its own, so that a large cluster is spread over many
+    tasks. Signatures that differ too much rule out most pairs; the full sets
+    decide on the others.
     """
-    sizes = members.groupBy("key").agg(F.ceil(F.count("*") / BLOCK).alias("_n"))
+    differ = 1 - percent / 100
+    most = round(PARTS * differ + DEVIATIONS * (PARTS * differ * (1 - differ)) ** 0.5)
+    sizes = members.groupBy("cluster").agg(F.ceil(F.count("*") / BLOCK).alias("_n"))
     own = F.pmod(F.xxhash64("id"), F.col("_n"))
     other = F.explode(F.sequence(F.lit(0), F.col("_n") - 1))
-    dealt = members.join(sizes, "key").withColumn("_own", own).withColumn("_other", other)
-    group = F.xxhash64("key", F.least("_own", "_other"), F.greatest("_own", "_other"))
-    dealt = dealt.select(group.alias("_group"), "id", "component", "signature").repartition("_group").sortWithinPartitions("_group")
+    dealt = members.join(sizes, "cluster").withColumn("_own", own).withColumn("_other", other)
+    group = F.xxhash64("cluster", F.least("_own", "_other"), F.greatest("_own", "_other"))
+    dealt = dealt.select(group.alias("_group"), "id", "component", "signature", "own")
+
+    def links(table: pa.Table) -> Iterator[tuple[int, int]]:
+        ids, components = table.column(1).to_pylist(), table.column(2).to_numpy().copy()
+        rows = np.frombuffer(b"".join(table.column(3).to_pylist()), np.uint8).reshape(-1, PARTS)
+        sets = [np.frombuffer(x, np.uint64) for x in table.column(4).to_pylist()]
+        for i in range(len(ids) - 1):
+            near = np.flatnonzero(components[i + 1 :] != components[i]) + i + 1
+            near = near[np.count_nonzero(rows[near] != rows[i], axis=1) <= most]
+            for k in near.tolist():
+                if components[k] != components[i] and similar(sets[i], sets[k], percent):
+                    components[components == components[k]] = components[i]
+                    yield ids[i], ids[k]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[pa.RecordBatch] = []
-
-        def pairs(table: pa.Table) -> pa.RecordBatch:
-            groups, ids, components = (table.column(k).to_numpy() for k in range(3))
-            rows = np.frombuffer(b"".join(table.column(3).to_pylist()), np.uint8).reshape(-1, PARTS)
-            ends = np.append(np.flatnonzero(np.diff(groups)) + 1, len(groups))
-            found, start = [np.zeros((0, 2), np.int64)], 0
-            for end in ends.tolist():
-                for i in range(start, end - 1):
-                    near = np.flatnonzero(components[i + 1 : end] != components[i]) + i + 1
-                    near = near[np.count_nonzero(rows[near] != rows[i], axis=1) <= most]
-                    found.append(np.column_stack([ids[near], np.full(len(near), ids[i])]))
-                start = end
-            both = np.unique(np.sort(np.concatenate(found), axis=1), axis=0)
-            return pa.RecordBatch.from_arrays([pa.array(both[:, 1].copy()), pa.array(both[:, 0].copy())], ["a", "b"])
-
         for batch in batches:
-            changes = np.flatnonzero(np.diff(batch.column(0).to_numpy()))
-            if held and batch.num_rows and held[-1].column(0)[-1] != batch.column(0)[0]:
-                yield pairs(pa.Table.from_batches(held))
-                held = []
-            if len(changes):
-                cut = int(changes[-1]) + 1
-                yield pairs(pa.Table.from_batches([*held, batch.slice(0, cut)]))
-                held, batch = [], batch.slice(cut)
-            if batch.num_rows:
-                held.append(batch)
+            groups = batch.column(0).to_numpy()
+            bounds = [0, *(np.flatnonzero(np.diff(groups)) + 1).tolist(), len(groups)]
+            for a, b in pairwise(bounds):
+                if held and a < b and held[-1].column(0)[0].as_py() != groups[a]:
+                    yield pairs(held)
+                    held = []
+                if a < b:
+                    held.append(batch.slice(a, b - a))
         if held:
-            yield pairs(pa.Table.from_batches(held))
+            yield pairs(held)
+
+    def pairs(held: list[pa.RecordBatch]) -> pa.RecordBatch:
+        found = np.array([*links(pa.Table.from_batches(held))], np.int64).reshape(-1, 2)
+        return pa.RecordBatch.from_arrays([pa.array(found[:, 0].copy()), pa.array(found[:, 1].copy())], ["a", "b"])
 
-    return dealt.mapInArrow(run, "a long, b long").distinct()
+    return dealt.repartition("_group").sortWithinPartitions("_group").mapInArrow(run, "a long, b long")
 
 
 def link_sets(sets: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
@@ -187,11 +199,11 @@ def link_sets(sets: DataFrame, docs: DataFrame, width: int, percent: int) -> Dat
 
     members = _named(shared.select("key", "id"), labels, "id", "component")
     split = members.groupBy("key").agg(F.min("component").alias("_x"), F.max("component").alias("_y")).where("_x != _y")
-    members = members.join(split.select("key"), "key").join(sets.select("id", "signature"), "id")
-    differ = 1 - percent / 100
-    most = round(PARTS * differ + DEVIATIONS * (PARTS * differ * (1 - differ)) ** 0.5)
-    pairs = compare_blocks(members, most).join(star, ["a", "b"], "left_anti")
-    return connect(links.union(confirm(stored(pairs, "pairs"), docs, width, percent)))
+    open_pairs = stored(shared.join(split.select("key"), "key").select(F.col("id").alias("a"), "b").distinct(), "pairs")
+    clusters = _named(open_pairs.select(F.col("a").alias("id")).distinct(), connect(open_pairs), "id", "cluster")
+    members = _named(stored(clusters, "clusters"), labels, "id", "component").join(sets, "id")
+    own = full_sets(docs.join(clusters, "id").withColumn("to", F.col("id")), width).select("id", "own")
+    return connect(links.union(compare_blocks(members.join(own, "id"), percent)))
 
 
 def group_near_duplicates(
