@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from furorscope.llm import bpe, containment, line_rules, near_duplicates, surrogates, warc, wrappers
+from furorscope.llm import bpe, containment, line_rules, near_duplicates, passages, repeats, surrogates, warc, wrappers
 from furorscope.session import work_path
 
 #: The key of surrogates for runs that nobody needs to repeat; jobs on real data set their own.
@@ -38,6 +38,23 @@ def near_copies(spark: SparkSession, sf_dir: str) -> DataFrame:
     return near_duplicates.group_near_duplicates(_documents(spark, sf_dir), width=4)
 
 
+def repeated_bytes(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What is left of every document without byte strings that occur again."""
+    found = repeats.remove_repeats(_documents(spark, sf_dir))
+    return found.select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.length("kept_bytes")).alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept_bytes", 256).alias("kept_sha256"),
+    )
+
+
+def shared_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Passages of every document that a document with a smaller id nearly has, too."""
+    return passages.find_passages(_documents(spark, sf_dir))
+
+
 def archived_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every page as a record of an archive, written and read back; repeated payloads are stored once."""
     path = work_path(spark, "archives")
