@@ -26,6 +26,7 @@ from xxhash import xxh3_128_digest
 
 from furorscope.llm.components import connect, stored
 from furorscope.llm.words import distinct, mix, shingles, slices, words
+from furorscope.operators.broadcast import bounded_broadcast
 
 PARTS, CHUNK = 128, 8
 #: Signatures of a pair with the wanted similarity differ in at most so many numbers more than expected, in standard deviations.
@@ -74,7 +75,10 @@ def bucket_keys(rows: np.ndarray) -> np.ndarray:
 
 
 def index(sets: DataFrame) -> DataFrame:
-    """``key`` and ``id`` for each bucket that a set is in."""
+    """``key`` and ``id`` for each bucket that a set is in.
+
+    Signatures are small next to their keys, so they are spread before the keys are made.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -84,7 +88,8 @@ def index(sets: DataFrame) -> DataFrame:
                 ids = np.repeat(part.column(0).to_numpy(), PARTS)
                 yield pa.RecordBatch.from_arrays([pa.array(keys.ravel()), pa.array(ids)], ["key", "id"])
 
-    return sets.select("id", "signature").mapInArrow(run, "key long, id long")
+    partitions = int(sets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return sets.select("id", "signature").repartition(partitions).mapInArrow(run, "key long, id long")
 
 
 def full_sets(rows: DataFrame, width: int) -> DataFrame:
@@ -115,8 +120,10 @@ def confirm(pairs: DataFrame, docs: DataFrame, width: int, percent: int) -> Data
             kept = [similar(x, y, percent) for x, y in zip(*sets, strict=True)]
             yield batch.select([0, 1]).filter(pa.array(kept, pa.bool_()))
 
-    left = full_sets(docs.join(pairs.select(F.col("a").alias("id"), F.col("b").alias("to")), "id"), width)
-    right = full_sets(docs.join(pairs.select(F.col("b").alias("id")).distinct(), "id").withColumn("to", F.col("id")), width)
+    wanted = bounded_broadcast(pairs.select(F.col("a").alias("id"), F.col("b").alias("to")))
+    others = bounded_broadcast(pairs.select(F.col("b").alias("id")).distinct())
+    left = full_sets(docs.join(wanted, "id"), width)
+    right = full_sets(docs.join(others, "id").withColumn("to", F.col("id")), width)
     both = left.join(right.select("to", F.col("own").alias("other")), "to")
     return both.select(F.col("id").alias("a"), F.col("to").alias("b"), "own", "other").mapInArrow(run, "a long, b long")
 
@@ -201,8 +208,10 @@ def link_sets(sets: DataFrame, docs: DataFrame, width: int, percent: int) -> Dat
     split = members.groupBy("key").agg(F.min("component").alias("_x"), F.max("component").alias("_y")).where("_x != _y")
     open_pairs = stored(shared.join(split.select("key"), "key").select(F.col("id").alias("a"), "b").distinct(), "pairs")
     clusters = _named(open_pairs.select(F.col("a").alias("id")).distinct(), connect(open_pairs), "id", "cluster")
-    members = _named(stored(clusters, "clusters"), labels, "id", "component").join(sets, "id")
-    own = full_sets(docs.join(clusters, "id").withColumn("to", F.col("id")), width).select("id", "own")
+    clusters = stored(clusters, "clusters")
+    members = _named(clusters, labels, "id", "component").join(sets, "id")
+    unresolved = bounded_broadcast(clusters.select("id"))
+    own = full_sets(docs.join(unresolved, "id").withColumn("to", F.col("id")), width).select("id", "own")
     return connect(links.union(compare_blocks(members.join(own, "id"), percent)))
 
 
