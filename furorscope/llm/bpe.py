@@ -25,14 +25,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from furorscope.llm.frames import map_texts
-from furorscope.llm.words import _BYTE_VALUES, _INVERSE_POWERS, _POWERS, flat_bytes, mix, slices
+from furorscope.llm.words import _BYTE_VALUES, _INVERSE_POWERS, _POWERS, flat_bytes, mix, slices, unique
 
 #: Bytes that the rolling hash sees, and the mean bytes between cuts.
 WINDOW, MEAN_CHUNK = 24, 1024
 #: Text bytes encoded at a time: more of them share more words.
-SLICE_BYTES = 8_000_000
+SLICE_BYTES = 3_000_000
 #: What a Python worker remembers of chunks and words. Beyond that it forgets all chunks, and the words not seen lately.
-REMEMBERED_BYTES, REMEMBERED_WORDS = 8_000_000, 300_000
+REMEMBERED_BYTES, REMEMBERED_WORDS = 3_000_000, 120_000
 
 _WORD = re.compile(r"[ \n]?[^ \n]+|[ \n]")
 
@@ -63,7 +63,7 @@ def cuts(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]
     at = np.concatenate(picked) if picked else np.zeros(0, np.int64)
     after = np.searchsorted(gaps, at)
     places = gaps[after[after < len(gaps)]]
-    starts = np.unique(np.concatenate([offsets[:-1][np.diff(offsets) > 0], places]).astype(np.int64))
+    starts = unique(np.concatenate([offsets[:-1][np.diff(offsets) > 0], places]).astype(np.int64))
     return starts, np.searchsorted(starts, offsets)
 
 
@@ -144,7 +144,7 @@ class ChunkEncoder:
         """Ids, first and last word and decoded text of each chunk."""
         data = np.frombuffer(b"".join(chunks), np.uint8)
         ends = np.cumsum([len(c) for c in chunks])
-        starts = np.unique(np.concatenate([[0], ends[:-1], np.flatnonzero((data == 32) | (data == 10))]))
+        starts = unique(np.concatenate([[0], ends[:-1], np.flatnonzero((data == 32) | (data == 10))]))
         offsets = pa.py_buffer(np.append(starts, len(data)).astype(np.int32))
         words = pa.StringArray.from_buffers(len(starts), offsets, pa.py_buffer(data)).dictionary_encode()
         names, index = words.dictionary.to_pylist(), words.indices.to_numpy()

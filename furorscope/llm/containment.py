@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from furorscope.llm.frames import map_texts
-from furorscope.llm.words import distinct, shingles, words
+from furorscope.llm.words import distinct, shingles, unique, words
 
 #: Text of the items that are sent to the executors at a time.
 BLOCK_BYTES = 32_000_000
@@ -81,11 +81,11 @@ def _find(texts: pa.Array, items: Items, width: int, threshold: float) -> list[l
     ends = np.cumsum(counts)
     entry = np.arange(counts.sum()) - np.repeat(ends - counts, counts) + np.repeat(first[hits], counts)
     doc = np.repeat(np.searchsorted(offsets, hits, "right") - 1, counts)
-    pairs = np.unique(doc * len(items.ids) + items.sketch_item[entry])
+    pairs = unique(doc * len(items.ids) + items.sketch_item[entry])
     before, own = -1, values[:0]
     for d, i in zip((pairs // len(items.ids)).tolist(), (pairs % len(items.ids)).tolist(), strict=True):
         if d != before:
-            before, own = d, np.unique(values[offsets[d] : offsets[d + 1]])
+            before, own = d, unique(values[offsets[d] : offsets[d + 1]])
         wanted = items.shingles[items.offsets[i] : items.offsets[i + 1]]
         at = np.minimum(np.searchsorted(own, wanted), len(own) - 1)
         shared = int(np.count_nonzero(own[at] == wanted))

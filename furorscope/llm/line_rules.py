@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 from furorscope.llm.frames import map_texts
-from furorscope.llm.words import _BYTE_VALUES, _range_hashes, flat_bytes, shingles, words
+from furorscope.llm.words import _BYTE_VALUES, _range_hashes, flat_bytes, shingles, unique, words
 
 
 @dataclass(frozen=True)
@@ -112,7 +112,7 @@ def judge(texts: pa.Array, rules: LineRules) -> list[pa.Array]:
     capitals, small, marks, bars = (_sums(t[data]) for t in (_CAPITALS, _SMALL, _MARKS, _flags(b"|")))
 
     breaks = np.flatnonzero(data == 10)
-    starts = np.unique(np.concatenate([offsets[:-1][np.diff(offsets) > 0], breaks + 1]))
+    starts = unique(np.concatenate([offsets[:-1][np.diff(offsets) > 0], breaks + 1]))
     starts = starts[starts < len(data)]
     owner = np.searchsorted(offsets, starts, "right") - 1
     ends = np.minimum(np.append(starts[1:], len(data)), offsets[owner + 1])

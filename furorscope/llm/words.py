@@ -136,8 +136,16 @@ def shingles(hashes: np.ndarray, offsets: np.ndarray, width: int) -> tuple[np.nd
     return mix(out), out_offsets
 
 
+def unique(values: np.ndarray) -> np.ndarray:
+    """The sorted distinct values. Sorting is several times as fast as the hash table of ``np.unique``."""
+    values = np.sort(values)
+    new = np.ones(len(values), bool)
+    new[1:] = values[1:] != values[:-1]
+    return values[new]
+
+
 def distinct(values: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The sorted distinct values of each text, and the texts' new offsets."""
-    parts = [np.unique(values[a:b]) for a, b in zip(offsets[:-1], offsets[1:], strict=True)]
+    parts = [unique(values[a:b]) for a, b in zip(offsets[:-1], offsets[1:], strict=True)]
     out_offsets = np.concatenate([[0], np.cumsum([len(x) for x in parts], dtype=np.int64)]).astype(np.int64)
     return (np.concatenate(parts) if parts else values[:0]), out_offsets
