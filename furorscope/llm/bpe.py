@@ -30,9 +30,11 @@ from furorscope.llm.words import _BYTE_VALUES, _INVERSE_POWERS, _POWERS, flat_by
 #: Bytes that the rolling hash sees, and the mean bytes between cuts.
 WINDOW, MEAN_CHUNK = 24, 1024
 #: Text bytes encoded at a time: more of them share more words.
-SLICE_BYTES = 3_000_000
+SLICE_BYTES = 4_000_000
 #: What a Python worker remembers of chunks and words. Beyond that it forgets all chunks, and the words not seen lately.
-REMEMBERED_BYTES, REMEMBERED_WORDS = 3_000_000, 120_000
+REMEMBERED_BYTES, REMEMBERED_WORDS = 2_000_000, 120_000
+#: Words encoded in one call, as each takes about a kilobyte until it ends.
+WORDS_AT_ONCE = 4_000
 
 _WORD = re.compile(r"[ \n]?[^ \n]+|[ \n]")
 
@@ -108,13 +110,16 @@ class ChunkEncoder:
         if len(self.words) > REMEMBERED_WORDS:
             self.words, self.older_words = {}, self.words
         known, older = self.words, self.older_words
-        new = [w for w in words if w not in known]
-        known.update((w, older[w]) for w in new if w in older)
-        new = [w for w in new if w not in older]
-        found = [e.ids for e in self.tokenizer.encode_batch_fast(new, add_special_tokens=False)]
-        plain = self._decode(found) if self.decodes_apart else [""] * len(new)
-        known.update((w, (array("I", x).tobytes(), t)) for w, x, t in zip(new, found, plain, strict=True))
-        return [known[w] for w in words]
+        out = [known.get(w) or older.get(w) for w in words]
+        missing = [i for i, x in enumerate(out) if x is None]
+        for at in range(0, len(missing), WORDS_AT_ONCE):
+            part = missing[at : at + WORDS_AT_ONCE]
+            found = [e.ids for e in self.tokenizer.encode_batch_fast([words[i] for i in part], add_special_tokens=False)]
+            plain = self._decode(found) if self.decodes_apart else [""] * len(part)
+            for i, ids, text in zip(part, found, plain, strict=True):
+                out[i] = array("I", ids).tobytes(), text
+        known.update(zip(words, out, strict=True))
+        return out
 
     def _decode(self, ids: list[list[int]]) -> list[str]:
         return self.tokenizer.decode_batch(ids, skip_special_tokens=False)
