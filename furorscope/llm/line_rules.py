@@ -79,6 +79,11 @@ def _sums(flags: np.ndarray) -> np.ndarray:
     return out
 
 
+def per(sums: np.ndarray, first: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """What running sums gained in each range."""
+    return sums[end] - sums[first]
+
+
 def _repeated_words(hashes: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """Per text, the words that lie in a 5-word window found at least twice in it."""
     counts = np.diff(offsets)
@@ -103,7 +108,6 @@ def judge(texts: pa.Array, rules: LineRules) -> list[pa.Array]:
     data, offsets = flat_bytes(texts)
     found = words(texts, lower=False)
     n_words = np.diff(found.offsets)
-    per = lambda sums, a, b: sums[b] - sums[a]
     chars, symbols = _sums(_WORD_START_OF_CODE_POINT[data]), _sums(_SYMBOLS[data])
     pairs = np.zeros(len(data), bool)
     if len(data) > 1:

@@ -44,7 +44,7 @@ HEX = ["0123456789abcdef", "ABCDEF"]
 SPOKEN = [
     "aeiou", "AEIOU", "bcdfghjklmnpqrstvwxyz", "BCDFGHJKLMNPQRSTVWXYZ", "áéíóúäöüàèâêô", "ÁÉÍÓÚÄÖÜ", "ñçß",
     "аеиоу", "АЕИОУ", "бвгджзклмнпрстфхцчш", "БВГДЖЗКЛМНПРСТФХЦЧШ", "ыэюя",
-]
+]
 PHONE_FIRST = ["01", "23456789"]
 #: First bytes of IPv4 addresses that are private or special; they stay.
 SPECIAL_NETWORKS = {0, 10, 100, 127, 169, 172, 192, 198, 203, *range(224, 256)}

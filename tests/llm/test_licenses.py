@@ -30,7 +30,7 @@ def test_own_notices_and_inheritance(spark):
         ("lib/x/c.txt", "Apache-2.0", x), ("lib/x/deep/er/d.txt", "Apache-2.0", x), ("lib/x/e.txt", "GPL-3.0", "lib/x/e.txt"),
         ("lib/y/COPYING", "MIT", root), ("lib/y/f.txt", "MIT", root), ("lib/y/f.txt", "MIT", root),
         ("", "CC-BY-NC-4.0", None), ("", None, None),
-    ]
+    ]
     assert got == sorted(want, key=str)
 
 
