@@ -38,8 +38,12 @@ WORD_CHAR = r"[\p{L}\p{N}]"
 
 
 def clean_text(text: Column) -> Column:
-    """Lower-cased text with its punctuation deleted; null stays null."""
-    return F.regexp_replace(F.lower(text), PUNCTUATION, "")
+    """Lower-cased text with its punctuation deleted; null stays null.
+
+    Every letter is lowered by itself: a final capital sigma and a dotted
+    capital I would otherwise depend on their place or become two characters.
+    """
+    return F.regexp_replace(F.lower(F.translate(text, "Σİ", "σi")), PUNCTUATION, "")
 
 
 def pieces(cleaned: Column) -> Column:

@@ -121,8 +121,10 @@ def purge(
     if after != keys:
         spark.sql(f"DROP TABLE IF EXISTS {staged.name}")
         raise RuntimeError(f"purge wrote {after} rows for {keys} keys; table left unchanged at {table.path}")
-    spark.sql(f"DROP TABLE IF EXISTS {table.name}")
+    old = f"{staged.name}_old"
+    spark.sql(f"ALTER TABLE {table.name} RENAME TO {old}")
     spark.sql(f"ALTER TABLE {staged.name} RENAME TO {table.name}")
+    spark.sql(f"DROP TABLE {old}")
     table.path = new_path
     table.register_views()
     return before - after

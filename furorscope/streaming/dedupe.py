@@ -39,8 +39,25 @@ def start_dedupe(
     name: str = "dedupe_posts",
     trigger: dict | None = None,
 ) -> StreamingQuery:
-    """Append the kept posts to Parquet at ``out_path`` (exactly once)."""
+    """Append the kept posts to Parquet at ``out_path`` (exactly once).
+
+    With support for several stateful operators, Spark judges late rows by the
+    watermark of the batch before last.  This query has one such operator, so
+    that support is off while it starts, and a backlog is judged like live posts.
+    """
     trigger = trigger or {"processingTime": "60 seconds"}
+    conf, key = posts_stream.sparkSession.conf, "spark.sql.streaming.statefulOperator.allowMultiple"
+    previous = conf.get(key)
+    conf.set(key, "false")
+    try:
+        return _start(posts_stream, out_path, checkpoint, delay_seconds, name, trigger)
+    finally:
+        conf.set(key, previous)
+
+
+def _start(
+    posts_stream: DataFrame, out_path: str, checkpoint: str, delay_seconds: int, name: str, trigger: dict
+) -> StreamingQuery:
     return (
         dedupe_posts(posts_stream, delay_seconds)
         .select(*POSTS.fieldNames())

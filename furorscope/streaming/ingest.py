@@ -9,12 +9,12 @@ failure adds no rows and a restart from the checkpoint loses nothing.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StructField, StructType
 
-from furorscope.operators.selection import first_landing, select_posts
+from furorscope.operators.selection import select_posts
 from furorscope.operators.tagging import enrich
 from furorscope.schema import DEFAULT_TERM, FACT, FACT_COLUMNS
 
@@ -68,14 +68,10 @@ def read_fact_stream(spark: SparkSession, table_path: str) -> DataFrame:
     return spark.readStream.schema(FACT).parquet(table_path).select(*FACT_COLUMNS)
 
 
-def newest_posts(batch: DataFrame, cap: int) -> DataFrame:
-    """Rows of the ``cap`` newest distinct posts of one micro-batch.
-
-    Each post counts once, with its first landing in the batch, as one
-    fetch returns each post once.
-    """
-    firsts = first_landing(batch)
-    return firsts.orderBy(F.col("date").desc(), F.col("id").desc()).limit(cap)
+def newest_posts(selected: DataFrame, cap: int) -> DataFrame:
+    """Rows of the ``cap`` newest posts of each fetch; repeated rows of a post count once and stay together."""
+    order = Window.partitionBy("fetch_id").orderBy(F.col("date").desc(), F.col("id").desc())
+    return selected.withColumn("_place", F.dense_rank().over(order)).where(F.col("_place") <= cap).drop("_place")
 
 
 def start_capped_ingest(
@@ -89,10 +85,11 @@ def start_capped_ingest(
     name: str = "capped_ingest_posts",
     trigger: dict | None = None,
 ) -> StreamingQuery:
-    """Ingest that keeps only the ``cap`` newest selected posts of each micro-batch.
+    """Ingest that keeps only the ``cap`` newest selected posts of each fetch.
 
-    This mimics a fetcher that returns at most ``cap`` posts per call: posts
-    beyond the cap in a busy minute are never tagged.  Each batch is written
+    This mimics a fetcher that returns at most ``cap`` posts per call.  A
+    fetch has to land in one piece, so that one micro-batch holds all of it;
+    how many fetches share a micro-batch makes no difference.  Each batch is written
     to its own ``_batch_id`` partition with a dynamic overwrite, so a
     replayed batch replaces its earlier output instead of adding to it.
     """

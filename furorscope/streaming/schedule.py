@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from furorscope.operators.broadcast import bounded_broadcast
 from furorscope.operators.selection import first_landing, recent_posts, select_posts
 from furorscope.operators.tagging import enrich
 from furorscope.operators.time import utc_floor
@@ -37,9 +38,13 @@ def look_back_fact(
     return fact.withColumn("tick_at", F.lit(as_of).cast("timestamp"))
 
 
-def backfill(posts: DataFrame, lexicon: DataFrame, stop_words: DataFrame, term: str = DEFAULT_TERM) -> DataFrame:
-    """Every tick over the landed period at once: fact columns plus tick_at."""
+def backfill(
+    posts: DataFrame, lexicon: DataFrame, stop_words: DataFrame, term: str = DEFAULT_TERM, ticks: DataFrame | None = None
+) -> DataFrame:
+    """Every tick over the landed period at once, or those in ``ticks`` (``tick_at``): fact columns plus tick_at."""
     selected = select_posts(posts, term).withColumn("tick_at", tick_of(F.col("date")))
+    if ticks is not None:
+        selected = selected.join(bounded_broadcast(ticks), "tick_at", "left_semi")
     # A tick sees each post once: its first landing among the rows whose
     # posting time falls in that tick's window.
     w = Window.partitionBy("tick_at", "id").orderBy("fetch_id")
@@ -48,6 +53,13 @@ def backfill(posts: DataFrame, lexicon: DataFrame, stop_words: DataFrame, term:
     return fact.withColumn("tick_at", tick_of(F.col("date"))).select(*FACT_COLUMNS, "tick_at")
 
 
+def whole_minutes(seconds: DataFrame) -> DataFrame:
+    """``tick_at`` for each minute that begins among ``seconds``, one row (``timestamp``) for each second."""
+    minute = utc_floor(F.col("timestamp"), LOOK_BACK_SECONDS)
+    begins = minute > F.col("timestamp") - F.make_dt_interval(secs=F.lit(1))
+    return seconds.where(begins).select(minute.alias("tick_at")).distinct()
+
+
 def start_scheduled_ingest(
     spark: SparkSession,
     read_posts,
@@ -57,20 +69,23 @@ def start_scheduled_ingest(
     checkpoint: str,
     term: str = DEFAULT_TERM,
     name: str = "scheduled_ingest",
+    clock: DataFrame | None = None,
+    trigger: dict | None = None,
 ) -> StreamingQuery:
-    """Run a tick every minute, driven by Spark's streaming trigger.
+    """Run a tick for every minute, driven by Spark's streaming trigger.
 
-    A one-row-per-second rate stream only paces the query; each micro-batch
-    reads ``read_posts()`` (the landing table as it stands), takes the
-    minute before the current whole minute and writes it to its
-    ``tick_at`` partition, replacing that partition if the tick reruns.
+    ``clock`` is a stream with a row (``timestamp``) for each second, by
+    default Spark's rate source.  After a slow tick or a stop, it goes on where
+    it ended, so the next micro-batch holds all minutes that were missed.
+    Each tick reads ``read_posts()`` (the landing table as it stands) and goes
+    to its ``tick_at`` partition, which it replaces if it runs again.
     """
-    clock = spark.readStream.format("rate").option("rowsPerSecond", 1).load()
+    if clock is None:
+        clock = spark.readStream.format("rate").option("rowsPerSecond", 1).load()
 
-    def tick(_batch: DataFrame, _batch_id: int) -> None:
-        now = dt.datetime.now(dt.timezone.utc).replace(second=0, microsecond=0)
+    def tick(batch: DataFrame, _batch_id: int) -> None:
         (
-            look_back_fact(read_posts(), lexicon, stop_words, now, term)
+            backfill(read_posts(), lexicon, stop_words, term, whole_minutes(batch))
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("tick_at")
@@ -81,6 +96,6 @@ def start_scheduled_ingest(
         clock.writeStream.foreachBatch(tick)
         .option("checkpointLocation", checkpoint)
         .queryName(name)
-        .trigger(processingTime=f"{LOOK_BACK_SECONDS} seconds")
+        .trigger(**(trigger or {"processingTime": f"{LOOK_BACK_SECONDS} seconds"}))
         .start()
     )

@@ -9,7 +9,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import bag, post, posts_frame
+from made_posts import bag, post, posts_frame
 from furorscope.operators import duplicates, reports, threats
 from furorscope.operators.tagging import AUTHOR_MATCH_EITHER, enrich
 from furorscope.plans import tables

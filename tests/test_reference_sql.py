@@ -12,7 +12,7 @@ import os
 
 import duckdb
 import pytest
-from conftest import bag
+from made_posts import bag
 
 from furorscope.plans import reference_sql, runs
 

@@ -6,7 +6,7 @@ import datetime as dt
 import glob
 import os
 
-from conftest import bag, post, posts_frame
+from made_posts import bag, post, posts_frame
 from furorscope.operators import reports
 from furorscope.operators.dedupe import dedupe_by_watermark
 from furorscope.plans.landing import Landing

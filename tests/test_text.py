@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from conftest import post, posts_frame
+from made_posts import post, posts_frame
 from furorscope.functions import lists, text
 from furorscope.operators import selection, tagging
 
@@ -84,3 +84,8 @@ def test_positions_and_author_rules(spark):
     assert sorted((r.id, r.token) for r in both) == [(1, "and"), (1, "ann"), (1, "ann"), (1, "cat"), (1, "saw")]
     either = tagging.author_tokens(posts, stop, tagging.AUTHOR_MATCH_EITHER).collect()
     assert sorted((r.id, r.token) for r in either) == [(1, "and"), (1, "cat"), (1, "saw"), (2, "ann")]
+
+
+def test_letters_are_lowered_one_by_one(spark):
+    df = spark.createDataFrame([("ΟΔΟΣ! İZMİR",)], "text string")
+    assert df.select(text.clean_text(F.col("text"))).first()[0] == "οδοσ izmir"
