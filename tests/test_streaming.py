@@ -6,6 +6,7 @@ import datetime as dt
 import glob
 import os
 
+import pytest
 from made_posts import bag, post, posts_frame
 from furorscope.operators import reports
 from furorscope.operators.dedupe import dedupe_by_watermark
@@ -54,7 +55,8 @@ def test_ingest_restart_and_replay_equal_batch(spark, data_root, scratch):
     assert bag(ingest.read_fact(spark, table).collect()) == expected
 
 
-def test_dedupe_stream_matches_batch(spark, scratch):
+@pytest.mark.parametrize("backlog", [False, True])
+def test_dedupe_stream_matches_batch(spark, scratch, backlog):
     t = dt.datetime(2026, 3, 2, 0, 0, tzinfo=dt.timezone.utc)
 
     def at(minute, second=0):
@@ -73,6 +75,8 @@ def test_dedupe_stream_matches_batch(spark, scratch):
     landing, out, ckpt = f"{scratch}/landing", f"{scratch}/out", f"{scratch}/ckpt"
     for i, rows in enumerate(fetches):
         _land(posts_frame(spark, rows), landing, scratch, i)
+        if backlog and i < len(fetches) - 1:
+            continue
         q = dedupe.start_dedupe(read_posts_stream(spark, landing, files_per_trigger=1), out, ckpt, trigger=DRAIN)
         q.awaitTermination()
     streamed = spark.read.schema(POSTS).parquet(out)
