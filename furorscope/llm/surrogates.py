@@ -13,7 +13,6 @@ import re
 from collections.abc import Callable
 
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
@@ -65,7 +64,6 @@ _VALUES = re.compile(
 _NAMES = re.compile(
     rf"\b(?P<title>{'|'.join(TITLES)})\.?[ ](?P<after>{_CAPITAL}(?:[ ]{_CAPITAL})?)|\b(?P<given>{'|'.join(_LIST_OF)})[ ](?P<family>{_CAPITAL})"
 )
-_NAME_HINT = rf"\b({'|'.join(TITLES)})\.? |({'|'.join(_LIST_OF)}) "
 
 FIELDS = [T.StructField("n_entities", T.LongType()), T.StructField("safe_text", T.StringType())]
 
@@ -217,9 +215,9 @@ def replace_personal_data(docs: DataFrame, key: str, text: str = "text") -> Data
         if not made:
             made.append(Surrogates(key.encode()))
         out, counts = texts.to_pylist(), [0] * len(texts)
-        found = pc.match_substring_regex(texts, pattern=f"[0-9@]|{_NAME_HINT}").fill_null(False)
-        for i in pc.indices_nonzero(found).to_pylist():
-            out[i], counts[i] = made[0].replace(out[i])
+        for i, text in enumerate(out):
+            if text:
+                out[i], counts[i] = made[0].replace(text)
         return [pa.array(counts, pa.int64()), pa.array(out, pa.string())]
 
     return map_texts(docs, text, FIELDS, compute)
