@@ -71,8 +71,23 @@ def windows(docs: DataFrame, width: int, least: int) -> DataFrame:
     return docs.mapInArrow(run, WINDOW)
 
 
-def agree(found: list[dict], least: int) -> list[tuple[int, int, int]]:
-    """Where windows of at least `ENOUGH` functions lie over each other: first and last token, and how far the other document's are ahead."""
+def agree(found: list[dict], least: int) -> list[tuple[int, int, int, int]]:
+    """Where windows of at least `ENOUGH` functions lie over each other: first and last token, and how far the other document's are ahead, at least and at most.
+
+    Only windows that are about as far ahead count together, as passages that
+    touch here may lie apart in the other document. Words inserted into a
+    passage of the least length move its end by less than half of that length.
+    """
+    out, group = [], []
+    for f in sorted(found, key=lambda f: f["ahead"]):
+        if group and f["ahead"] - group[-1]["ahead"] > least // 2:
+            out += _regions(group, least)
+            group = []
+        group.append(f)
+    return out + _regions(group, least)
+
+
+def _regions(found: list[dict], least: int) -> list[tuple[int, int, int, int]]:
     events = []
     for k in range(FUNCTIONS):
         end = -1
@@ -85,14 +100,14 @@ def agree(found: list[dict], least: int) -> list[tuple[int, int, int]]:
         if depth < ENOUGH <= depth + change:
             first = place
         elif depth + change < ENOUGH <= depth and place - first >= least:
-            common = lambda f: min(f["last"], place - 1) - max(f["first"], first)
-            out.append((first, place - 1, max(found, key=common)["ahead"]))
+            ahead = [f["ahead"] for f in found if f["first"] < place and f["last"] >= first]
+            out.append((first, place - 1, min(ahead), max(ahead)))
         depth += change
     return out
 
 
 def _candidates(shared: DataFrame, least: int) -> DataFrame:
-    """``id``, ``source``, ``first``, ``last`` and ``ahead`` of passages to compare."""
+    """``id``, ``source``, ``first``, ``last``, ``ahead`` and ``most`` of passages to compare."""
     hub = shared.groupBy("key").agg(F.min(F.struct("id", "at", "first", "last")).alias("hub"))
     before = F.least(F.col("at") - F.col("first"), F.col("hub.at") - F.col("hub.first"))
     after = F.least(F.col("last") - F.col("at"), F.col("hub.last") - F.col("hub.at"))
@@ -106,12 +121,12 @@ def _candidates(shared: DataFrame, least: int) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = [(i, s, *p) for i, s, w in zip(*(c.to_pylist() for c in batch.columns), strict=True) for p in agree(w, least)]
-            columns = list(zip(*rows, strict=True)) or [[]] * 5
-            kinds = (pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.int32())
-            yield pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(columns, kinds, strict=True)], ["id", "source", "first", "last", "ahead"])
+            columns = list(zip(*rows, strict=True)) or [[]] * 6
+            kinds = (pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.int32(), pa.int32())
+            yield pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(columns, kinds, strict=True)], ["id", "source", "first", "last", "ahead", "most"])
 
     pairs = common.groupBy("id", "source").agg(F.collect_list("w").alias("w"))
-    return pairs.mapInArrow(run, "id long, source long, first int, last int, ahead int")
+    return pairs.mapInArrow(run, "id long, source long, first int, last int, ahead int, most int")
 
 
 def _tokens(docs: DataFrame, wanted: DataFrame, width: int) -> DataFrame:
@@ -182,8 +197,8 @@ def find_passages(
     found = windows(plain, width, least)
     several = found.groupBy("key").agg(F.min("id").alias("_a"), F.max("id").alias("_b")).where("_a != _b").select("key")
     shared = stored(found.join(several, "key"), "windows")
-    pairs = stored(_candidates(shared, least).withColumn("pair", F.xxhash64("id", "source", "first")), "passages")
-    there = pairs.select("pair", F.lit(1).alias("role"), F.col("source").alias("id"), (F.col("first") + F.col("ahead") - least).alias("first"), (F.col("last") + F.col("ahead") + least).alias("last"))
+    pairs = stored(_candidates(shared, least).withColumn("pair", F.xxhash64("id", "source", "first", "ahead")), "passages")
+    there = pairs.select("pair", F.lit(1).alias("role"), F.col("source").alias("id"), (F.col("first") + F.col("ahead") - least).alias("first"), (F.col("last") + F.col("most") + least).alias("last"))
     here = pairs.select("pair", F.lit(0).alias("role"), "id", "first", "last")
     tokens = stored(_tokens(plain, here.union(there), width), "tokens")
     other = tokens.where("role = 1").select("pair", F.col("begin").alias("there"), F.col("tokens").alias("other"))

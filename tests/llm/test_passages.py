@@ -45,5 +45,18 @@ def test_planted_passages(spark):
         assert at - 15 <= r.first_word and r.first_word + r.n_words <= at + size + 15 and r.n_words >= 50
 
 
+def test_touching_passages_from_places_far_apart(spark):
+    draw = random.Random(3)
+    say = lambda n: [f"w{draw.randrange(10**6)}" for _ in range(n)]
+    docs = []
+    for i in range(0, 40, 2):
+        a, b = say(150), say(150)
+        docs += [(i, " ".join(say(20) + a + say(600) + b + say(20))), (i + 1, " ".join(say(30) + (b + a if i % 4 else a + b) + say(30)))]
+    got = find_passages(spark.createDataFrame(docs, "doc_id int, text string")).collect()
+    for i in range(1, 40, 2):
+        words = {w for r in got if r.doc_id == i for w in range(r.first_word, r.first_word + r.n_words)}
+        assert len(words & set(range(30, 330))) >= 290
+
+
 def test_empty_table(spark):
     assert find_passages(spark.createDataFrame([], "doc_id long, text string")).collect() == []
