@@ -3,8 +3,7 @@
 The tokens of a text are its word shingles. For each of several hash functions,
 a Cartesian tree over the tokens' hashes gathers all passages whose least hash
 is the same token into one compact window. Windows of different documents with
-the same token meet, what they have in common is a candidate, and candidates
-that enough functions agree on are compared token by token.
+the same token meet, and what they have in common is compared token by token.
 """
 
 from __future__ import annotations
@@ -20,11 +19,11 @@ from furorscope.llm.components import stored
 from furorscope.llm.repeats import _extreme
 from furorscope.llm.words import mix, shingles, slices, words
 
-#: Hash functions, and how many of them have to agree on a passage.
-FUNCTIONS, ENOUGH = 4, 2
+#: Hash functions. Two passages meet if any of them has the same least token in both.
+FUNCTIONS = 6
 
 _ODD = mix(np.arange(501, 501 + FUNCTIONS, dtype=np.uint64)) | np.uint64(1)
-WINDOW = "key long, function int, id long, at int, first int, last int"
+WINDOW = "key long, id long, at int, first int, last int"
 
 
 def compact_windows(values: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -62,47 +61,36 @@ def windows(docs: DataFrame, width: int, least: int) -> DataFrame:
                 for i in np.flatnonzero(np.diff(offsets) >= least).tolist():
                     own = hashes[offsets[i] : offsets[i + 1]]
                     at, first, last = compact_windows(own, least)
-                    parts.append((own[at].view(np.int64), np.full(len(at), k), np.full(len(at), ids[i]), at, first, last))
+                    parts.append((own[at].view(np.int64), np.full(len(at), ids[i]), at, first, last))
             if parts:
-                kinds = (np.int64, np.int32, np.int64, np.int32, np.int32, np.int32)
+                kinds = (np.int64, np.int64, np.int32, np.int32, np.int32)
                 arrays = [pa.array(np.concatenate(x).astype(t)) for x, t in zip(zip(*parts, strict=True), kinds, strict=True)]
-                yield pa.RecordBatch.from_arrays(arrays, ["key", "function", "id", "at", "first", "last"])
+                yield pa.RecordBatch.from_arrays(arrays, ["key", "id", "at", "first", "last"])
 
     return docs.mapInArrow(run, WINDOW)
 
 
-def agree(found: list[dict], least: int) -> list[tuple[int, int, int, int]]:
-    """Where windows of at least `ENOUGH` functions lie over each other: first and last token, and how far the other document's are ahead, at least and at most.
+def regions(found: list[dict], least: int) -> list[tuple[int, int, int, int]]:
+    """Windows that touch, as one: first and last token, and how far the other document's are ahead, at least and at most.
 
-    Only windows that are about as far ahead count together, as passages that
-    touch here may lie apart in the other document. Words inserted into a
-    passage of the least length move its end by less than half of that length.
+    Only windows that are about as far ahead are joined, as passages that touch
+    here may lie apart in the other document. Words inserted into a passage of
+    the least length move its end by less than half of that length.
     """
-    out, group = [], []
+    groups: list[list[dict]] = []
     for f in sorted(found, key=lambda f: f["ahead"]):
-        if group and f["ahead"] - group[-1]["ahead"] > least // 2:
-            out += _regions(group, least)
-            group = []
-        group.append(f)
-    return out + _regions(group, least)
-
-
-def _regions(found: list[dict], least: int) -> list[tuple[int, int, int, int]]:
-    events = []
-    for k in range(FUNCTIONS):
-        end = -1
-        for f in sorted((f for f in found if f["function"] == k), key=lambda f: f["first"]):
-            if f["last"] > end:
-                events += [(max(f["first"], end + 1), 1), (f["last"] + 1, -1)]
-                end = f["last"]
-    out, depth, first = [], 0, 0
-    for place, change in sorted(events, key=lambda e: (e[0], -e[1])):
-        if depth < ENOUGH <= depth + change:
-            first = place
-        elif depth + change < ENOUGH <= depth and place - first >= least:
-            ahead = [f["ahead"] for f in found if f["first"] < place and f["last"] >= first]
-            out.append((first, place - 1, min(ahead), max(ahead)))
-        depth += change
+        if not groups or f["ahead"] - groups[-1][-1]["ahead"] > least // 2:
+            groups.append([])
+        groups[-1].append(f)
+    out: list[tuple[int, int, int, int]] = []
+    for group in groups:
+        begun = len(out)
+        for f in sorted(group, key=lambda f: f["first"]):
+            if len(out) > begun and f["first"] <= out[-1][1] + 1:
+                first, last, low, high = out[-1]
+                out[-1] = first, max(last, f["last"]), min(low, f["ahead"]), max(high, f["ahead"])
+            else:
+                out.append((f["first"], f["last"], f["ahead"], f["ahead"]))
     return out
 
 
@@ -115,12 +103,12 @@ def _candidates(shared: DataFrame, least: int) -> DataFrame:
     common = common.select(
         "id",
         F.col("hub.id").alias("source"),
-        F.struct("function", (F.col("at") - before).alias("first"), (F.col("at") + after).alias("last"), (F.col("hub.at") - F.col("at")).alias("ahead")).alias("w"),
+        F.struct((F.col("at") - before).alias("first"), (F.col("at") + after).alias("last"), (F.col("hub.at") - F.col("at")).alias("ahead")).alias("w"),
     )
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = [(i, s, *p) for i, s, w in zip(*(c.to_pylist() for c in batch.columns), strict=True) for p in agree(w, least)]
+            rows = [(i, s, *p) for i, s, w in zip(*(c.to_pylist() for c in batch.columns), strict=True) for p in regions(w, least)]
             columns = list(zip(*rows, strict=True)) or [[]] * 6
             kinds = (pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.int32(), pa.int32())
             yield pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(columns, kinds, strict=True)], ["id", "source", "first", "last", "ahead", "most"])
@@ -188,9 +176,9 @@ def find_passages(
     passages' shingles that they have in common. ``source_id`` is the document
     with the least id among those that a window's token is found in, so a passage
     in many documents gives one row for each, not one for each pair. The
-    source itself has no row for it. A passage at the very threshold is missed
-    about once in 40 times; one that is copied word for word is always a
-    candidate. Null and short texts have no passages. Ids are distinct integers.
+    source itself has no row for it. A passage at the very threshold is no
+    candidate about once in 15,000 times; one that is copied word for word
+    always is. Null and short texts have no passages. Ids are distinct integers.
     """
     plain = docs.select(F.col(doc_id).cast("long").alias("id"), F.col(text).alias("text"))
     least = least_words - width + 1

@@ -38,13 +38,25 @@ def test_planted_passages(spark):
             docs.append((i, " ".join(say(draw.randint(1, 500)))))
     got = find_passages(spark.createDataFrame([(*d, 1) for d in docs], "doc_id int, text string, key int")).collect()
     firsts = {min(i for i, x in has.items() if x[0] == k) for k in {x[0] for x in has.values()}}
-    assert {r.doc_id for r in got} <= set(has) and len(set(has) - firsts - {r.doc_id for r in got}) <= len(has) // 25
+    assert {r.doc_id for r in got} <= set(has) and set(has) - firsts <= {r.doc_id for r in got}
     for r in got:
         k, at, size = has[r.doc_id]
         assert has[r.source_id][0] == k and r.source_id < r.doc_id and r.similarity >= 0.8
         assert at - 15 <= r.first_word and r.first_word + r.n_words <= at + size + 15 and r.n_words >= 50
 
 
+def test_passages_near_the_threshold_are_found(spark):
+    draw = random.Random(5)
+    say = lambda n: [f"w{draw.randrange(10**6)}" for _ in range(n)]
+    docs = []
+    for i in range(0, 3000, 2):
+        own = say(100)
+        other = [*own[:33], "changed", *own[34:66], "changed", *own[67:]]
+        docs += [(i, " ".join(say(20) + own + say(20))), (i + 1, " ".join(say(40) + other + say(10)))]
+    got = find_passages(spark.createDataFrame(docs, "doc_id int, text string")).collect()
+    assert {r.doc_id for r in got} == set(range(1, 3000, 2))
+
+
 def test_touching_passages_from_places_far_apart(spark):
     draw = random.Random(3)
     say = lambda n: [f"w{draw.randrange(10**6)}" for _ in range(n)]
