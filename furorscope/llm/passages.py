@@ -12,7 +12,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from furorscope.llm.components import stored
@@ -23,7 +23,25 @@ from furorscope.llm.words import mix, shingles, slices, words
 FUNCTIONS = 6
 
 _ODD = mix(np.arange(501, 501 + FUNCTIONS, dtype=np.uint64)) | np.uint64(1)
-WINDOW = "key long, id long, at int, first int, last int"
+#: Bits that stand for the tokens around a window's least one, in parts of 64.
+PARTS = [f"near{k}" for k in range(4)]
+WINDOW = "key long, id long, at int, first int, last int, " + ", ".join(f"{x} long" for x in PARTS)
+
+
+def token_bits(values: np.ndarray, least: int) -> np.ndarray:
+    """A bit for each token, or all of them for one that is repeated within `least` tokens, and a last row without any."""
+    out = np.zeros((len(values) + 1, len(PARTS)), np.uint64)
+    out[np.arange(len(values)), (values >> np.uint64(6)) % np.uint64(len(PARTS))] = np.uint64(1) << (values & np.uint64(63))
+    order = np.argsort(values, kind="stable")
+    again = (values[order[1:]] == values[order[:-1]]) & (np.diff(order) < least)
+    out[order[1:][again]] = ~np.uint64(0)
+    return out
+
+
+def bits_around(bits: np.ndarray, at: np.ndarray, first: np.ndarray, last: np.ndarray, least: int) -> np.ndarray:
+    """The bits of all tokens of each window that share a passage of `least` tokens with its least one."""
+    ends = np.stack([np.maximum(first, at - least + 1), np.minimum(last, at + least - 1) + 1], axis=1)
+    return np.bitwise_or.reduceat(bits, ends.ravel(), axis=0)[::2]
 
 
 def compact_windows(values: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -56,16 +74,19 @@ def windows(docs: DataFrame, width: int, least: int) -> DataFrame:
             found = words(batch.column(1))
             values, offsets = shingles(found.hashes, found.offsets, width)
             ids, parts = batch.column(0).to_numpy(zero_copy_only=False), []
+            long = np.flatnonzero(np.diff(offsets) >= least).tolist()
+            bits = {i: token_bits(values[offsets[i] : offsets[i + 1]], least) for i in long}
             for k in range(FUNCTIONS):
                 hashes = mix(values * _ODD[k])
-                for i in np.flatnonzero(np.diff(offsets) >= least).tolist():
+                for i in long:
                     own = hashes[offsets[i] : offsets[i + 1]]
                     at, first, last = compact_windows(own, least)
-                    parts.append((own[at].view(np.int64), np.full(len(at), ids[i]), at, first, last))
+                    near = bits_around(bits[i], at, first, last, least).view(np.int64)
+                    parts.append((own[at].view(np.int64), np.full(len(at), ids[i]), at, first, last, *near.T))
             if parts:
-                kinds = (np.int64, np.int64, np.int32, np.int32, np.int32)
+                kinds = (np.int64, np.int64, np.int32, np.int32, np.int32, *[np.int64] * len(PARTS))
                 arrays = [pa.array(np.concatenate(x).astype(t)) for x, t in zip(zip(*parts, strict=True), kinds, strict=True)]
-                yield pa.RecordBatch.from_arrays(arrays, ["key", "id", "at", "first", "last"])
+                yield pa.RecordBatch.from_arrays(arrays, ["key", "id", "at", "first", "last", *PARTS])
 
     return docs.mapInArrow(run, WINDOW)
 
@@ -94,12 +115,18 @@ def regions(found: list[dict], least: int) -> list[tuple[int, int, int, int]]:
     return out
 
 
-def _candidates(shared: DataFrame, least: int) -> DataFrame:
-    """``id``, ``source``, ``first``, ``last``, ``ahead`` and ``most`` of passages to compare."""
-    hub = shared.groupBy("key").agg(F.min(F.struct("id", "at", "first", "last")).alias("hub"))
+def _candidates(asking: DataFrame, hubs: DataFrame, least: int, threshold: float) -> DataFrame:
+    """``id``, ``source``, ``first``, ``last``, ``ahead`` and ``most`` of passages to compare.
+
+    Passages of `least` tokens share at least ``2 * least * threshold / (1 + threshold)``
+    of them. Some tokens have the same bit, but a third of them practically never.
+    """
+    hub = hubs.select("key", F.struct("id", "at", "first", "last", *PARTS).alias("hub"))
+    shared = sum((F.bit_count(F.col(x).bitwiseAND(F.col(f"hub.{x}"))) for x in PARTS), F.lit(0))
+    enough = shared >= int(2 / 3 * 2 * least * threshold / (1 + threshold))
     before = F.least(F.col("at") - F.col("first"), F.col("hub.at") - F.col("hub.first"))
     after = F.least(F.col("last") - F.col("at"), F.col("hub.last") - F.col("hub.at"))
-    common = shared.join(hub, "key").where(F.col("id") != F.col("hub.id")).where(before + after + 1 >= least)
+    common = asking.join(hub, "key").where(F.col("id") > F.col("hub.id")).where(before + after + 1 >= least).where(enough)
     common = common.select(
         "id",
         F.col("hub.id").alias("source"),
@@ -166,26 +193,9 @@ def best_passages(own: np.ndarray, other: np.ndarray, least: int, threshold: flo
             yield a + first, a + end - 1, int(low), similarity
 
 
-def find_passages(
-    docs: DataFrame, doc_id: str = "doc_id", text: str = "text", width: int = 5, least_words: int = 50, threshold: float = 0.8
-) -> DataFrame:
-    """Passages of at least ``least_words`` words that another document of ``docs`` nearly has, too.
-
-    Returns ``doc_id``, ``first_word``, ``n_words``, ``source_id``,
-    ``source_first_word`` and ``similarity``, the share of the union of both
-    passages' shingles that they have in common. ``source_id`` is the document
-    with the least id among those that a window's token is found in, so a passage
-    in many documents gives one row for each, not one for each pair. The
-    source itself has no row for it. A passage at the very threshold is no
-    candidate about once in 15,000 times; one that is copied word for word
-    always is. Null and short texts have no passages. Ids are distinct integers.
-    """
-    plain = docs.select(F.col(doc_id).cast("long").alias("id"), F.col(text).alias("text"))
-    least = least_words - width + 1
-    found = windows(plain, width, least)
-    several = found.groupBy("key").agg(F.min("id").alias("_a"), F.max("id").alias("_b")).where("_a != _b").select("key")
-    shared = stored(found.join(several, "key"), "windows")
-    pairs = stored(_candidates(shared, least).withColumn("pair", F.xxhash64("id", "source", "first", "ahead")), "passages")
+def _compare(plain: DataFrame, pairs: DataFrame, width: int, least: int, threshold: float) -> DataFrame:
+    """The passages that candidates hold."""
+    pairs = stored(pairs.withColumn("pair", F.xxhash64("id", "source", "first", "ahead")), "passages")
     there = pairs.select("pair", F.lit(1).alias("role"), F.col("source").alias("id"), (F.col("first") + F.col("ahead") - least).alias("first"), (F.col("last") + F.col("most") + least).alias("last"))
     here = pairs.select("pair", F.lit(0).alias("role"), "id", "first", "last")
     tokens = stored(_tokens(plain, here.union(there), width), "tokens")
@@ -207,3 +217,38 @@ def find_passages(
     names = ["doc_id", "first_word", "n_words", "source_id", "source_first_word", "similarity"]
     schema = ", ".join(f"{n} {'double' if n == 'similarity' else 'long'}" for n in names)
     return both.select("id", "begin", "tokens", "source", "there", "other").mapInArrow(run, schema)
+
+
+def find_passages(
+    docs: DataFrame, doc_id: str = "doc_id", text: str = "text", width: int = 5, least_words: int = 50, threshold: float = 0.8
+) -> DataFrame:
+    """Passages of at least ``least_words`` words that another document of ``docs`` nearly has, too.
+
+    Returns ``doc_id``, ``first_word``, ``n_words``, ``source_id``,
+    ``source_first_word`` and ``similarity``, the share of the union of both
+    passages' shingles that they have in common. ``source_id`` is a document
+    with a lesser id. Each window is compared with the first one of its token,
+    and while no passage is found around it, with ever more of those before it.
+    So a passage in many documents gives a few rows for each, not one for each
+    pair, and the first document with it has none. A passage at the very
+    threshold is no candidate about once in 15,000 times; one that is copied
+    word for word always is. Null and short texts have no passages. Ids are
+    distinct integers.
+    """
+    plain = docs.select(F.col(doc_id).cast("long").alias("id"), F.col(text).alias("text"))
+    least = least_words - width + 1
+    found = windows(plain, width, least)
+    several = found.groupBy("key").agg(F.min("id").alias("_a"), F.max("id").alias("_b"), F.count("*").alias("n")).where("_a != _b")
+    shared = stored(found.join(several.select("key", "n"), "key"), "windows")
+    place = F.row_number().over(Window.partitionBy("key").orderBy("id", "at"))
+    asking, done, upto, out = shared, 0, 1, None
+    while True:
+        hubs = shared.where(F.col("n") > done + 1).withColumn("_place", place).where(F.col("_place") <= upto).where(F.col("_place") > done)
+        passages = stored(_compare(plain, _candidates(asking, hubs, least, threshold), width, least, threshold), "compared")
+        out = passages if out is None else out.union(passages)
+        around = passages.select(F.col("doc_id").alias("id"), F.col("first_word").alias("_from"), (F.col("first_word") + F.col("n_words")).alias("_to"))
+        left = asking.where(F.col("n") > upto + 1).alias("w").join(around.alias("p"), F.expr("w.id = p.id and w.at >= p._from and w.at < p._to"), "left_anti")
+        asking = stored(left, "windows")
+        if asking.isEmpty():
+            return out.dropDuplicates(["doc_id", "first_word", "n_words", "source_id"])
+        done, upto = upto, 4 * upto

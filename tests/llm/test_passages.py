@@ -57,6 +57,21 @@ def test_passages_near_the_threshold_are_found(spark):
     assert {r.doc_id for r in got} == set(range(1, 3000, 2))
 
 
+def test_copies_are_found_behind_quotes_and_other_variants(spark):
+    draw = random.Random(6)
+    say = lambda n: [f"w{draw.randrange(10**6)}" for _ in range(n)]
+    docs, wanted = [], set()
+    for case in range(30):
+        own = say(60)
+        for k in range(10):
+            at = draw.randrange(16)
+            docs.append((case * 100 + k, " ".join(say(30) + own[at : at + 45] + say(30))))
+        docs += [(case * 100 + k, " ".join(say(30) + own + say(30))) for k in (10, 11)]
+        wanted.add(case * 100 + 11)
+    got = find_passages(spark.createDataFrame(docs, "doc_id int, text string")).collect()
+    assert wanted <= {r.doc_id for r in got if r.source_id == r.doc_id - 1}
+
+
 def test_touching_passages_from_places_far_apart(spark):
     draw = random.Random(3)
     say = lambda n: [f"w{draw.randrange(10**6)}" for _ in range(n)]
