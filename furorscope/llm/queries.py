@@ -12,7 +12,18 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from furorscope.llm import bpe, containment, line_rules, near_duplicates, passages, repeats, surrogates, warc, wrappers
+from furorscope.llm import (
+    bpe,
+    containment,
+    line_rules,
+    near_duplicates,
+    passages,
+    repeats,
+    surrogates,
+    toxicity,
+    warc,
+    wrappers,
+)
 from furorscope.session import work_path
 
 #: The key of surrogates for runs that nobody needs to repeat; jobs on real data set their own.
@@ -91,3 +102,12 @@ def token_digests(spark: SparkSession, sf_dir: str) -> DataFrame:
         F.sha2("token_ids", 256).alias("ids_sha256"),
         F.sha2(F.encode("decoded_text", "UTF-8"), 256).alias("decoded_sha256"),
     )
+
+
+def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How toxic every document is, learnt from four fifths of the labelled ones; ``held_out`` marks the other fifth."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    docs = _documents(spark, sf_dir)
+    labels = spark.read.parquet(f"{sf_dir}/labels.parquet").select("doc_id", "toxic")
+    model = toxicity.learn(docs.where(~held_out), labels.where(~held_out))
+    return toxicity.score_texts(docs, model).select("doc_id", held_out.alias("held_out"), "score", "predicted")
