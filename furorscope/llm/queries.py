@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from furorscope.llm import (
+    alignment,
     bpe,
     containment,
     line_rules,
@@ -111,3 +112,11 @@ def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet").select("doc_id", "toxic")
     model = toxicity.learn(docs.where(~held_out), labels.where(~held_out))
     return toxicity.score_texts(docs, model).select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
+def token_alignment(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How a byte-level tokenizer and one of sentence pieces cut every document, and how their ids go together."""
+    files = [os.path.join(os.environ["TOKENIZER_DIR"], name) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model")]
+    docs = _documents(spark, sf_dir)
+    blocks = alignment.align_texts(docs, *files)
+    return alignment.measure_texts(docs, blocks, alignment.count_pairs(blocks))
