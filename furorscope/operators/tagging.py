@@ -116,16 +116,45 @@ def enrich(
     return tagged.select(*cols)
 
 
-def unmatched_words(selected: DataFrame, lexicon: DataFrame, stop_words: DataFrame) -> DataFrame:
-    """Tokens the lexicon does not know: occurrences and distinct posts per token."""
+def missing_tokens(selected: DataFrame, lexicon: DataFrame, stop_words: DataFrame) -> DataFrame:
+    """``id`` and ``token`` of every token that the lexicon does not know."""
     toks = author_tokens(selected, stop_words, carry=("id",))
     words = bounded_broadcast(lexicon.select(F.col("word").alias("_word")).where(F.col("_word").isNotNull()).distinct())
-    missing = toks.join(words, F.col("token") == F.col("_word"), "left_anti")
-    return missing.groupBy("token").agg(
+    return toks.join(words, F.col("token") == F.col("_word"), "left_anti").select("id", "token")
+
+
+def unmatched_words(selected: DataFrame, lexicon: DataFrame, stop_words: DataFrame) -> DataFrame:
+    """Tokens the lexicon does not know: occurrences and distinct posts per token."""
+    return missing_tokens(selected, lexicon, stop_words).groupBy("token").agg(
         F.count(F.lit(1)).alias("occurrences"), F.count_distinct("id").alias("posts")
     )
 
 
+def lexicon_suggestions(
+    selected: DataFrame, lexicon: DataFrame, stop_words: DataFrame, min_posts: int = 25
+) -> DataFrame:
+    """Which emotions the words missing from the lexicon travel with, for those found together in ``min_posts`` posts.
+
+    ``lift`` is the share of a word's posts that carry the emotion over the
+    share of all selected posts that do; above 1, the word attracts it.  Posts
+    count once, whatever their repeats, and posts without a tagged word count
+    in both shares.
+    """
+    words = missing_tokens(selected, lexicon, stop_words).distinct()
+    emotions = enrich(selected, lexicon, stop_words).select("id", "sentiment").distinct()
+    token_posts = words.groupBy("token").agg(F.count(F.lit(1)).alias("token_posts"))
+    # Rarer words can't reach the threshold, so they needn't meet the emotions.
+    frequent = words.join(token_posts.where(F.col("token_posts") >= min_posts), "token")
+    together = frequent.join(emotions, "id").groupBy("token", "sentiment", "token_posts").agg(F.count(F.lit(1)).alias("posts"))
+    carried = emotions.groupBy("sentiment").agg(F.count(F.lit(1)).alias("_carried"))
+    total = selected.agg(F.count_distinct("id").alias("_total"))
+    # A row for each emotion, with the one total.
+    shares = bounded_broadcast(carried.join(F.broadcast(total), how="cross"))
+    lift = (F.col("posts") / F.col("token_posts")) / (F.col("_carried") / F.col("_total"))
+    found = together.where(F.col("posts") >= min_posts).join(shares, "sentiment")
+    return found.select("token", "sentiment", "posts", "token_posts", lift.alias("lift"))
+
+
 __all__ = [
     "AUTHOR_MATCH_BOTH",
     "AUTHOR_MATCH_EITHER",
@@ -134,6 +163,8 @@ __all__ = [
     "author_tokens",
     "clean_posts",
     "enrich",
+    "lexicon_suggestions",
+    "missing_tokens",
     "split_pieces",
     "tokenize",
     "unmatched_words",

@@ -34,15 +34,25 @@ def severe_rows(fact: DataFrame, emotions: Sequence[str] = SEVERE_EMOTIONS) -> D
     return with_emotions(fact, emotions).select("id", "fetch_id", "tweet_analysis", "sentiment")
 
 
-def score(fact: DataFrame, emotions: Sequence[str] = SEVERE_EMOTIONS, by: Sequence[str] = ()) -> DataFrame:
+def score(
+    fact: DataFrame, emotions: Sequence[str] = SEVERE_EMOTIONS, by: Sequence[str] = (), without: str | None = None
+) -> DataFrame:
     """One row per (``by``, id) with a severe tag: negativity_factor and snapshot.
 
-    Projection and filter come before the distinct, so only nine columns of
-    severe rows are shuffled; both aggregations combine on the map side.
+    Posts with a row of the emotion ``without`` are left out.  Projection and
+    filter come before the distinct, so only nine columns of the rows concerned
+    are shuffled; both aggregations combine on the map side.
     """
-    rows = with_emotions(fact, emotions).select(*by, *SNAPSHOT, "tweet_analysis", "sentiment").distinct()
-    top = F.max(F.struct(*REPRESENTATIVE_ORDER)).alias("_top")
-    scored = rows.groupBy(*by, "id").agg(F.count(F.lit(1)).alias("negativity_factor"), top)
+    wanted = [*emotions] if without is None else [*emotions, without]
+    rows = with_emotions(fact, wanted).select(*by, *SNAPSHOT, "tweet_analysis", "sentiment").distinct()
+    severe = F.col("sentiment").isin(list(emotions))
+    scored = rows.groupBy(*by, "id").agg(
+        F.count_if(severe).alias("negativity_factor"),
+        F.max(F.when(severe, F.struct(*REPRESENTATIVE_ORDER))).alias("_top"),
+        F.count_if(F.col("sentiment") == F.lit(without)).alias("_without"),
+    )
+    if without is not None:
+        scored = scored.where((F.col("_without") == 0) & (F.col("negativity_factor") > 0))
     return scored.select(
         *by,
         "id",
@@ -75,19 +85,17 @@ def active_threats2(
 ) -> DataFrame:
     """Threat ranking without posts that carry any positive word.
 
-    ``documented`` drops every id with a positive row of the fact table
-    (looked up before the severe filter) with an anti join.  ``as_written``
+    ``documented`` drops every id with a positive row of the fact table, which
+    is scored together with the severe rows, in one scan.  ``as_written``
     keeps the original view's uncorrelated gate: the positive count of one
     arbitrary post compared with 1.  That count is at least 1 or null, so
     the gate never passes and the result is always empty.
     """
-    threats = score(fact, emotions)
     if mode == MODE_DOCUMENTED:
-        positive_ids = with_emotions(fact, ["positive"]).select("id").distinct()
-        kept = threats.join(positive_ids, "id", "left_anti")
+        kept = score(fact, emotions, without="positive")
     elif mode == MODE_AS_WRITTEN:
         gate = positive_counts(fact).orderBy("id").limit(1).select("n")
-        kept = threats.where(gate.scalar() < 1)
+        kept = score(fact, emotions).where(gate.scalar() < 1)
     else:
         raise ValueError(f"unknown mode: {mode!r}")
     return by_score(kept).select(*THREAT_COLUMNS)

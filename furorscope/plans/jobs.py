@@ -7,7 +7,10 @@ of posts to the few columns a report needs.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from furorscope.operators.selection import select_own_term, select_posts
 from furorscope.operators.tagging import AUTHOR_MATCH_BOTH, enrich
@@ -32,9 +35,23 @@ def all_terms_fact_rows(posts: DataFrame, lexicon: DataFrame, stop_words: DataFr
     return enrich(select_own_term(posts), lexicon, stop_words)
 
 
-def ingest(table: FactTable, fact: DataFrame) -> DataFrame:
-    """Create the table if absent, write the fetches in ``fact``, register the views."""
-    table.ensure()
-    table.write_fetches(fact)
+def ingest(table: FactTable, fact: DataFrame, fetches: DataFrame) -> DataFrame:
+    """Write the rows of ``fetches`` (``fetch_id``), register the views and return the table."""
+    table.write_fetches(fact, fetches)
+    table.note_fetches(fetches)
     table.register_views()
     return table.read()
+
+
+def catch_up(table: FactTable, posts: DataFrame, tag: Callable[[DataFrame], DataFrame]) -> None:
+    """Add the fetches that landed since the table was last written; fetch ids grow with time.
+
+    The last fetch ingested is kept as the table's property ``last_fetch``, as a
+    fetch may leave no rows.  Nothing is tagged if the table is up to date.
+    """
+    newest = posts.agg(F.max("fetch_id")).first()[0]
+    known = table.last_fetch()
+    if newest is None or (known is not None and newest <= known):
+        return
+    fresh = posts if known is None else posts.where(F.col("fetch_id") > known)
+    ingest(table, tag(fresh), fresh.select("fetch_id"))

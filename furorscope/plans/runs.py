@@ -11,14 +11,15 @@ prune the post scan to the columns each result needs.
 from __future__ import annotations
 
 import datetime as dt
+import zlib
 
 from pyspark.sql import DataFrame, SparkSession
 
-from furorscope.operators import analytics, audit, duplicates, reports, selection, tagging, threats
-from furorscope.plans import jobs, tables
+from furorscope.operators import analytics, attacks, audit, duplicates, reports, selection, tagging, threats
+from furorscope.plans import jobs, minutes, tables, upkeep
 from furorscope.plans.landing import Landing
 from furorscope.schema import DEFAULT_TERM, POSTS
-from furorscope.session import work_path
+from furorscope.session import checkpoint_root, work_path
 
 from furorscope.sources import raw_fetches as raw
 from furorscope.sources import wordlists
@@ -27,10 +28,15 @@ from furorscope.sources import wordlists
 DEFAULT_AS_OF = dt.datetime(2026, 3, 11, 14, 31, 0, tzinfo=dt.timezone.utc)
 
 
-def _table(spark: SparkSession, label: str) -> tables.FactTable:
-    """A fresh fact table with a name and folder of its own."""
-    path = work_path(spark, label)
-    return tables.FactTable(spark, path.rsplit("/", 1)[1].replace("-", "_"), path)
+def _store(spark: SparkSession, base: str) -> str:
+    """The folder of the tables made from the posts in ``base``: the same for every job of a session."""
+    return f"{checkpoint_root(spark).rstrip('/')}/tables-{zlib.crc32(base.encode()):08x}"
+
+
+def _ingested(spark: SparkSession, base: str, fact: DataFrame, name: str) -> tables.FactTable:
+    table = tables.store_table(spark, _store(spark, base), name)
+    jobs.ingest(table, fact, Landing(spark, base).posts().select("fetch_id"))
+    return table
 
 
 def _fact(spark: SparkSession, base: str, term: str = DEFAULT_TERM) -> DataFrame:
@@ -132,31 +138,48 @@ def enrich_posts(spark: SparkSession, base: str) -> DataFrame:
 # Stored fact table
 
 
-def ingest_posts(spark: SparkSession, base: str, table_name: str = "tweets") -> DataFrame:
-    """Tag the velmora posts and store them in a fresh fact table."""
-    return jobs.ingest(_table(spark, table_name), _fact(spark, base))
+def ingest_posts(spark: SparkSession, base: str, table_name: str = tables.MAIN_TABLE) -> DataFrame:
+    """Tag the velmora posts and store them in the fact table, which is created if absent.
+
+    Fetches that the table already holds are replaced, the others are added.
+    """
+    return _ingested(spark, base, _fact(spark, base), table_name).read()
 
 
 def ingest_all_terms(spark: SparkSession, base: str, table_name: str = "tweets_all_terms") -> DataFrame:
-    return jobs.ingest(_table(spark, table_name), _all_terms_fact(spark, base))
+    """As :func:`ingest_posts` for every tracked term, in a table and with views of its own."""
+    return _ingested(spark, base, _all_terms_fact(spark, base), table_name).read()
 
 
-def _purged_table(spark: SparkSession, base: str, table_name: str) -> tuple[tables.FactTable, int]:
-    table = _table(spark, table_name)
-    jobs.ingest(table, _fact(spark, base))
-    deleted = tables.purge(table, work_path(spark, f"{table_name}_purged"))
-    return table, deleted
+def purge_duplicates(spark: SparkSession, base: str, table_name: str = "tweets_purged") -> DataFrame:
+    """Store, purge and return the surviving rows; the table's property ``rows_deleted`` says how many went."""
+    table = _ingested(spark, base, _fact(spark, base), table_name)
+    tables.purge(table)
+    return table.read()
 
 
-def purge_duplicates(spark: SparkSession, base: str, table_name: str = "tweets") -> DataFrame:
-    """Store, purge and return the surviving rows."""
-    table, _ = _purged_table(spark, base, table_name)
-    return table.read()
+def emotion_report_after_purge(spark: SparkSession, base: str) -> DataFrame:
+    return reports.emotion_report(purge_duplicates(spark, base))
+
 
+def daily_table_upkeep(spark: SparkSession, base: str, home: str | None = None) -> DataFrame:
+    """One fact table kept up day by day: rows added, deleted by the purge and left, for each day of fetches.
 
-def emotion_report_after_purge(spark: SparkSession, base: str, table_name: str = "tweets") -> DataFrame:
-    table, _ = _purged_table(spark, base, table_name)
-    return reports.emotion_report(table.read())
+    ``home`` is the folder of the table and its log, by default a new one.
+    """
+    land = Landing(spark, base)
+    home = home or work_path(spark, "daily-table")
+    return upkeep.keep_up(spark, land.posts(), land.lexicon(), land.stop_words(), home)
+
+
+def minute_ingest_log(spark: SparkSession, base: str, home: str | None = None) -> DataFrame:
+    """What the ingest of every minute brought, from the first post's minute to the last's.
+
+    ``home`` is the folder of the table and its log, by default a new one.
+    """
+    land = Landing(spark, base)
+    ingest = minutes.MinuteIngest(spark, home or work_path(spark, "minute-table"))
+    return ingest.catch_up(land.posts(), land.lexicon(), land.stop_words()).log()
 
 
 # Views and reports over the fact rows
@@ -302,6 +325,31 @@ def approx_distinct_authors_per_hour(spark: SparkSession, base: str) -> DataFram
     return analytics.approx_distinct_authors_per_hour(_selected(spark, base))
 
 
+def lexicon_suggestions(spark: SparkSession, base: str, min_posts: int = 25) -> DataFrame:
+    land = Landing(spark, base)
+    return tagging.lexicon_suggestions(_selected(spark, base), land.lexicon(), land.stop_words(), min_posts)
+
+
+# Attacks
+
+
+def threat_surges(spark: SparkSession, base: str, min_posts: int = 5, factor: int = 3) -> DataFrame:
+    by_term = threats.score(_all_terms_fact(spark, base), by=["search"])
+    return attacks.threat_surges(by_term, Landing(spark, base).posts(), min_posts, factor)
+
+
+def hostile_cascades(spark: SparkSession, base: str) -> DataFrame:
+    return attacks.hostile_cascades(Landing(spark, base).posts(), _threats(spark, base))
+
+
+def daily_threat_brief(spark: SparkSession, base: str, table_name: str = "tweets_all_terms") -> DataFrame:
+    """The daily brief from the stored table of all terms, after adding the fetches that it doesn't have yet."""
+    table = tables.store_table(spark, _store(spark, base), table_name)
+    land = Landing(spark, base)
+    jobs.catch_up(table, land.posts(), lambda posts: jobs.all_terms_fact_rows(posts, land.lexicon(), land.stop_words()))
+    return attacks.daily_brief(table.read(), threats.score(table.read(), by=["search"]))
+
+
 # Audits of the landed posts
 
 

@@ -1,31 +1,56 @@
-"""The fact table: created if absent, written a fetch at a time, purged safely.
-
-The table is Parquet partitioned by ``fetch_id``.  Writing a fetch replaces
-that fetch's partition and no other, so re-running ingest for fetches
-already written leaves the table unchanged.  A purge never deletes files in
-place: it writes the survivors to a new folder, checks them, then repoints
-the table there and leaves the old files for the caller to remove.
+"""The fact table: created if absent, written a fetch at a time, purged in place.
+
+The table is Parquet, partitioned by the day of posting, so that reports read only
+the days they need and a fetch adds a few files.  New fetches are appended.  A
+fetch that the table already holds is replaced, with whatever it brings now, so
+re-running ingest leaves the table as the posts say.  A purge looks for duplicates
+in four narrow columns and rewrites only the days that hold some.  Spark stages
+new files and moves them into place when all are written.
 """
 
 from __future__ import annotations
 
-import uuid
+import datetime as dt
+import logging
+import zlib
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from furorscope.operators import duplicates, threats
+from furorscope.operators.broadcast import bounded_broadcast
+from furorscope.operators.time import utc_day
 from furorscope.schema import FACT, FACT_COLUMNS, TAGGED_COLUMNS, ddl
+from furorscope.session import work_path
 
+MAIN_TABLE = "tweets"
 VIEW_NAMES = ("all_tweets", "active_threats1", "active_threats2", "dupe_checker")
+#: Rows to delete that are sent to every task, a file name and a row number each.
+MAX_BROADCAST_DELETES = 500_000
+
+DAY = "post_day"
+
+log = logging.getLogger(__name__)
+
+
+def post_day() -> Column:
+    """The partition of a row; rows without a date share the first day of the calendar."""
+    return F.coalesce(utc_day(F.col("date")), F.lit(dt.date(1970, 1, 1)))
+
+
+def store_table(spark: SparkSession, home: str, name: str = MAIN_TABLE) -> FactTable:
+    """The table ``name`` kept under the folder ``home``, which has a database of its own."""
+    database = f"posts_{zlib.crc32(home.encode()):08x}"
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{home}'")
+    return FactTable(spark, f"{database}.{name}").ensure()
 
 
 class FactTable:
-    """A named fact table stored under ``path``."""
+    """A named fact table, stored under ``path`` or where its database keeps its tables."""
 
-    def __init__(self, spark: SparkSession, name: str, path: str):
+    def __init__(self, spark: SparkSession, name: str, path: str | None = None):
         self.spark = spark
         self.name = name
         self.path = path
@@ -33,41 +58,90 @@ class FactTable:
     def ensure(self) -> FactTable:
         """Create the table if it does not exist yet (idempotent).
 
-        An existing table of the same name must live at this table's path.
+        An existing table of the same name must live at this table's path, if it has one.
         """
-        data_cols = ddl(FACT)
+        place = f"LOCATION '{self.path}'" if self.path else ""
         self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self.name} ({data_cols}) USING parquet "
-            f"PARTITIONED BY (fetch_id) LOCATION '{self.path}'"
+            f"CREATE TABLE IF NOT EXISTS {self.name} ({ddl(FACT)}, {DAY} date) USING parquet PARTITIONED BY ({DAY}) {place}"
         )
-        location = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.name}").where("col_name = 'Location'").first()
-        if location is not None and location.data_type.rstrip("/").removeprefix("file:") != self.path.rstrip("/").removeprefix("file:"):
-            raise ValueError(f"table {self.name} already lives at {location.data_type}, not {self.path}")
+        if self.path:
+            location = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.name}").where("col_name = 'Location'").first()
+            if location.data_type.rstrip("/").removeprefix("file:") != self.path.rstrip("/").removeprefix("file:"):
+                raise ValueError(f"table {self.name} already lives at {location.data_type}, not {self.path}")
         return self
 
-    def write_fetches(self, fact: DataFrame) -> None:
-        """Write ``fact`` replacing exactly the fetch partitions it holds.
+    def write_fetches(self, fact: DataFrame, fetches: DataFrame | None = None) -> None:
+        """Write ``fact`` in place of what the table holds of its fetches.
 
-        Rows are rebalanced by fetch before writing: each fetch lands in few
-        files, and adaptive execution splits a fetch that is unusually large.
-        The insert adds the partitions it writes to the catalog, so no listing
-        of the whole table is needed.
+        ``fetches`` (``fetch_id``) names all fetches that ``fact`` was made from,
+        also those without rows; by default they are those in ``fact``.  A write
+        that was cut off can run again.
         """
-        rows = fact.select(*FACT_COLUMNS).hint("rebalance", "fetch_id")
+        fetches = (fact if fetches is None else fetches).select("fetch_id").distinct()
+        stored = self.spark.table(self.name)
+        held = stored.join(bounded_broadcast(fetches), "fetch_id", "left_semi").select(DAY).distinct()
+        days = [r[0] for r in held.collect()]
+        if not days:
+            self._insert(fact, overwrite=False)
+            return
+        path = work_path(self.spark, "fetches")
+        fact.select(*FACT_COLUMNS).write.parquet(path)
+        fresh = self.spark.read.schema(FACT).parquet(path)
+        others = stored.where(F.col(DAY).isin(days)).join(bounded_broadcast(fetches), "fetch_id", "left_anti")
+        self.replace_days(fresh.where(post_day().isin(days)).unionByName(others.select(*FACT_COLUMNS)), days)
+        self._insert(fresh.where(~post_day().isin(days)), overwrite=False)
+
+    def replace_days(self, fact: DataFrame, days: list[dt.date]) -> None:
+        """Put ``fact`` in place of all rows of ``days``; days without a row are dropped."""
+        filled = {r[0] for r in fact.select(post_day()).distinct().collect()}
+        self._insert(fact, overwrite=True)
+        gone = [f"PARTITION ({DAY} = DATE'{d}')" for d in days if d not in filled]
+        if gone:
+            self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS {', '.join(gone)}")
+
+    def _insert(self, fact: DataFrame, overwrite: bool) -> None:
+        """Add rows, or replace the days that they fall on.
+
+        Rows are rebalanced by day first: each lands in few files, and adaptive
+        execution splits a day that is unusually large.
+        """
+        rows = fact.select(*FACT_COLUMNS, post_day().alias(DAY)).hint("rebalance", DAY)
         key = "spark.sql.sources.partitionOverwriteMode"
         previous = self.spark.conf.get(key)
         self.spark.conf.set(key, "dynamic")
         try:
-            rows.write.insertInto(self.name, overwrite=True)
+            rows.write.insertInto(self.name, overwrite=overwrite)
         finally:
             self.spark.conf.set(key, previous)
 
+    def last_fetch(self) -> int | None:
+        """The largest id of the fetches ingested, with or without rows."""
+        known = self.spark.sql(f"SHOW TBLPROPERTIES {self.name}").where("key = 'last_fetch'").first()
+        return int(known.value) if known else None
+
+    def note_fetches(self, fetches: DataFrame) -> None:
+        """Remember the largest of ``fetches`` as ingested."""
+        newest = max((f for f in (fetches.agg(F.max("fetch_id")).first()[0], self.last_fetch()) if f is not None), default=None)
+        if newest is not None:
+            self.spark.sql(f"ALTER TABLE {self.name} SET TBLPROPERTIES ('last_fetch' = '{newest}')")
+
     def read(self) -> DataFrame:
         return self.spark.table(self.name).select(*FACT_COLUMNS)
 
+    def view_name(self, view: str) -> str:
+        """``view`` for the main table; other tables put their own name before it."""
+        own = self.name.rsplit(".", 1)[-1]
+        return view if own == MAIN_TABLE else f"{own}_{view}"
+
     def register_views(self) -> None:
-        """Make the four standing views queryable by name."""
-        register_views(self.read())
+        """Make the table and its four standing views queryable by name in this session."""
+        fact = self.read()
+        if "." in self.name:
+            fact.createOrReplaceTempView(self.name.rsplit(".", 1)[-1])
+        all_tweets(fact).createOrReplaceTempView(self.view_name("all_tweets"))
+        threats.active_threats1(fact).createOrReplaceTempView(self.view_name("active_threats1"))
+        threats.active_threats2(fact).createOrReplaceTempView(self.view_name("active_threats2"))
+        duplicates.dupe_checker(fact).createOrReplaceTempView(self.view_name("dupe_checker"))
 
 
 def all_tweets(fact: DataFrame) -> DataFrame:
@@ -79,52 +153,35 @@ def all_tweets(fact: DataFrame) -> DataFrame:
     )
 
 
-def register_views(fact: DataFrame) -> None:
-    all_tweets(fact).createOrReplaceTempView("all_tweets")
-    threats.active_threats1(fact).createOrReplaceTempView("active_threats1")
-    threats.active_threats2(fact).createOrReplaceTempView("active_threats2")
-    duplicates.dupe_checker(fact).createOrReplaceTempView("dupe_checker")
-
-
-def _rows_and_keys(fact: DataFrame) -> tuple[int, int]:
-    """Row count and purge-key count of ``fact`` in one scan.
-
-    Rows are counted per key with map-side combining, so a hot key reaches
-    the shuffle as one partial count per map task.
-    """
-    per_key = fact.groupBy(*duplicates.PURGE_KEY).agg(F.count(F.lit(1)).alias("n"))
-    totals = per_key.agg(F.sum("n").alias("rows"), F.count(F.lit(1)).alias("keys")).first()
-    return int(totals["rows"] or 0), int(totals["keys"])
-
-
-def purge(
-    table: FactTable, new_path: str, stop_first: Iterable[StreamingQuery] = ()
-) -> int:
-    """Rewrite ``table`` without duplicate rows and return how many were deleted.
+def purge(table: FactTable, stop_first: Iterable[StreamingQuery] = ()) -> int:
+    """Delete duplicate rows of ``table`` where they lie and return how many went.
 
-    Ingest streams writing to the table are stopped first.  Survivors (one
-    row per post, word and emotion, from its first fetch) are written to a
-    new table at ``new_path``; only when their count equals the number of
-    keys does that table take the old one's name.  Files are never
-    overwritten while being read, and the old files stay where they were.
+    Ingest streams writing to the table are stopped first.  One row per post,
+    word and emotion stays, from its first fetch.  Which rows go is found from
+    the key, the fetch and each row's place in its file, so no post text is
+    shuffled unless more than ``MAX_BROADCAST_DELETES`` rows go at once.  The
+    count is logged and kept as the table's property ``rows_deleted``.  A purge
+    that was cut off can run again: it finds what is left to delete.
     """
     for q in stop_first:
         if q.isActive:
             q.stop()
             q.awaitTermination()
     spark = table.spark
-    current = table.read()
-    before, keys = _rows_and_keys(current)
-    staged = FactTable(spark, f"{table.name}_purge_{uuid.uuid4().hex[:8]}", new_path).ensure()
-    staged.write_fetches(duplicates.keep_first(current))
-    after = staged.read().count()
-    if after != keys:
-        spark.sql(f"DROP TABLE IF EXISTS {staged.name}")
-        raise RuntimeError(f"purge wrote {after} rows for {keys} keys; table left unchanged at {table.path}")
-    old = f"{staged.name}_old"
-    spark.sql(f"ALTER TABLE {table.name} RENAME TO {old}")
-    spark.sql(f"ALTER TABLE {staged.name} RENAME TO {table.name}")
-    spark.sql(f"DROP TABLE {old}")
-    table.path = new_path
+    place = [F.col("_metadata.file_name").alias("_file"), F.col("_metadata.row_index").alias("_row")]
+    stored = spark.table(table.name).select(*FACT_COLUMNS, DAY, *place)
+    order = ["fetch_id", "_file", "_row"]
+    found = duplicates.later_copies(stored.select(*duplicates.PURGE_KEY, DAY, *order), order)
+    path = work_path(spark, "deleted-rows")
+    found.select(DAY, "_file", "_row").write.parquet(path)
+    gone = spark.read.schema(f"{DAY} date, _file string, _row bigint").parquet(path)
+    per_day = {r[0]: r[1] for r in gone.groupBy(DAY).count().collect()}
+    deleted = sum(per_day.values())
+    if deleted:
+        touched = stored.where(F.col(DAY).isin(list(per_day)))
+        kept = touched.join(bounded_broadcast(gone, MAX_BROADCAST_DELETES), [DAY, "_file", "_row"], "left_anti")
+        table.replace_days(kept, list(per_day))
+    spark.sql(f"ALTER TABLE {table.name} SET TBLPROPERTIES ('rows_deleted' = '{deleted}')")
+    log.info("%s duplicate rows deleted from %s", deleted, table.name)
     table.register_views()
-    return before - after
+    return deleted

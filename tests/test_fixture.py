@@ -103,15 +103,17 @@ def test_duplicate_rows_and_purge(spark, fact, scratch):
     table.write_fetches(fact)
     table.write_fetches(fact.where("fetch_id = 1"))  # a rerun of one fetch replaces it
     assert table.read().count() == 31
-    deleted = tables.purge(table, f"{scratch}/t2")
+    deleted = tables.purge(table)
     assert deleted == 10
     after = table.read()
     top = {r.id: r for r in threats.active_threats1(after).collect()}
     assert top[9].negativity_factor == 1 and top[9].nlikes == 5
-    assert tables.purge(table, f"{scratch}/t3") == 0
+    assert tables.purge(table) == 0
     assert tuple(duplicates.dupe_checker(table.read()).first()) == (21, 21)
     for view in tables.VIEW_NAMES:
-        assert spark.table(view).count() >= 0
+        assert spark.table(f"fixture_tweets_{view}").count() >= 0
+    table.write_fetches(fact.where(F.lit(False)), fact.where("fetch_id = 0").select("fetch_id"))
+    assert {r.fetch_id for r in table.read().collect()} == set()
 
 
 def test_word_report(fact):
