@@ -88,9 +88,11 @@ class ChunkEncoder:
 
     A new chunk is put together from its words in the same way: every distinct
     word is encoded once. A join is known by the characters that touch it.
+    Without ``decode``, decoded texts are empty.
     """
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, decode: bool = True):
+        self.decode = decode
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
@@ -115,7 +117,7 @@ class ChunkEncoder:
         for at in range(0, len(missing), WORDS_AT_ONCE):
             part = missing[at : at + WORDS_AT_ONCE]
             found = [e.ids for e in self.tokenizer.encode_batch_fast([words[i] for i in part], add_special_tokens=False)]
-            plain = self._decode(found) if self.decodes_apart else [""] * len(part)
+            plain = self._decode(found) if self.decode and self.decodes_apart else [""] * len(part)
             for i, ids, text in zip(part, found, plain, strict=True):
                 out[i] = array("I", ids).tobytes(), text
         known.update(zip(words, out, strict=True))
@@ -197,13 +199,19 @@ class ChunkEncoder:
                 own = [*self._encode([b"".join(pieces[a:b])]).values()]
             out.append(b"".join([x[0] for x in own]))
             plain.append(" ".join([x[3] for x in own if x[3]]))
-        return out, plain if self.decodes_apart else self._decode([array("I", x).tolist() for x in out])
+        return out, plain if self.decodes_apart or not self.decode else self._decode([array("I", x).tolist() for x in out])
 
 
 @lru_cache(maxsize=1)
-def _encoder(path: str) -> ChunkEncoder:
-    """One for all tasks of a Python worker."""
-    return ChunkEncoder(path if os.path.exists(path) else SparkFiles.get(os.path.basename(path)))
+def _encoder(path: str, decode: bool) -> ChunkEncoder:
+    """One for all slices of a task."""
+    return ChunkEncoder(path if os.path.exists(path) else SparkFiles.get(os.path.basename(path)), decode)
+
+
+def _forget() -> None:
+    """Python workers go on to other work, which needs the memory."""
+    _encoder.cache_clear()
+    pa.default_memory_pool().release_unused()
 
 
 def gather_shared(docs: DataFrame, text: str = "text") -> DataFrame:
@@ -232,8 +240,8 @@ def gather_shared(docs: DataFrame, text: str = "text") -> DataFrame:
     return docs.mapInArrow(run, schema).hint("rebalance", F.col(name)).drop(name)
 
 
-def encode_texts(docs: DataFrame, tokenizer: str, text: str = "text") -> DataFrame:
-    """``docs`` with ``token_ids`` (little-endian unsigned 32-bit integers), ``n_tokens`` and ``decoded_text``.
+def encode_texts(docs: DataFrame, tokenizer: str, text: str = "text", decode: bool = True) -> DataFrame:
+    """``docs`` with ``token_ids`` (little-endian unsigned 32-bit integers), ``n_tokens`` and, if asked to ``decode``, ``decoded_text``.
 
     ``tokenizer`` is a file of the tokenizers library that every executor can
     open, or one sent with ``SparkContext.addFile``. Null counts as an empty
@@ -241,11 +249,9 @@ def encode_texts(docs: DataFrame, tokenizer: str, text: str = "text") -> DataFra
     another order. Columns named like a new column are replaced.
     """
     def compute(texts: pa.Array) -> list[pa.Array]:
-        ids, plain = _encoder(tokenizer).encode(texts)
-        return [
-            pa.array(ids, pa.binary()),
-            pa.array([len(x) // 4 for x in ids], pa.int64()),
-            pa.array(plain, pa.string()),
-        ]
-
-    return map_texts(gather_shared(docs, text), text, FIELDS, compute, SLICE_BYTES)
+        ids, plain = _encoder(tokenizer, decode).encode(texts)
+        columns = [pa.array(ids, pa.binary()), pa.array([len(x) // 4 for x in ids], pa.int64())]
+        return [*columns, pa.array(plain, pa.string())] if decode else columns
+
+    fields = FIELDS if decode else FIELDS[:2]
+    return map_texts(gather_shared(docs, text), text, fields, compute, SLICE_BYTES, _forget)

@@ -17,10 +17,12 @@ def map_texts(
     fields: list[StructField],
     compute: Callable[[pa.Array], list[pa.Array]],
     slice_bytes: int = SLICE_BYTES,
+    finish: Callable[[], None] = lambda: None,
 ) -> DataFrame:
     """``docs`` with one more column for each of ``fields``, computed from the text column.
 
-    ``compute`` gets about ``slice_bytes`` of texts at a time. A column of ``docs``
+    ``compute`` gets about ``slice_bytes`` of texts at a time, and ``finish`` is
+    called when a task is done. A column of ``docs``
     whose name equals that of a new one, ignoring case, is replaced by it.
     """
     new = {f.name.lower() for f in fields}
@@ -30,7 +32,10 @@ def map_texts(
     names = schema.fieldNames()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, at, slice_bytes):
-            yield pa.RecordBatch.from_arrays([*(batch.column(i) for i in kept), *compute(batch.column(at))], names)
+        try:
+            for batch in slices(batches, at, slice_bytes):
+                yield pa.RecordBatch.from_arrays([*(batch.column(i) for i in kept), *compute(batch.column(at))], names)
+        finally:
+            finish()
 
     return docs.mapInArrow(run, schema)
