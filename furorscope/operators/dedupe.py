@@ -15,14 +15,21 @@ each block finishes the job.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from furorscope.operators.broadcast import bounded_broadcast
 
 
-def fetch_watermarks(posts: DataFrame, delay_seconds: int = 120, blocks: int = 1024) -> DataFrame:
-    """Per fetch_id: the watermark in force when that fetch is processed (null for the first)."""
+def fetch_watermarks(
+    posts: DataFrame, delay_seconds: int = 120, before: dt.datetime | None = None, blocks: int = 1024
+) -> DataFrame:
+    """Per fetch_id: the watermark in force when that fetch is processed (null for the first).
+
+    ``before`` is the largest post time of fetches ahead of those in ``posts``.
+    """
     per_fetch = posts.groupBy("fetch_id").agg(F.max("date").alias("_max"))
     lo, hi = per_fetch.agg(F.min("fetch_id"), F.max("fetch_id")).first()
     if lo is None:
@@ -37,7 +44,7 @@ def fetch_watermarks(posts: DataFrame, delay_seconds: int = 120, blocks: int = 1
     )
     within = Window.partitionBy("_block").orderBy("fetch_id").rowsBetween(Window.unboundedPreceding, -1)
     earlier = blocked.withColumn("_earlier", F.max("_max").over(within)).join(F.broadcast(before_block), "_block")
-    top = F.greatest(F.col("_earlier"), F.col("_prior"))
+    top = F.greatest(F.col("_earlier"), F.col("_prior"), F.lit(before).cast("timestamp"))
     return earlier.select("fetch_id", (top - F.make_dt_interval(secs=F.lit(delay_seconds))).alias("watermark"))
 
 

@@ -32,14 +32,20 @@ class RunLog:
 
     def read(self, run: str | None = None) -> DataFrame:
         """All rows so far, or those of one run; none before the first run."""
-        empty = self.spark.createDataFrame([], self.schema)
-        if not _exists(self.spark, self.path):
-            return empty
-        known = StructType([*self.schema, StructField(RUN, StringType())])
-        rows = self.spark.read.schema(known).parquet(self.path)
+        rows = self._rows()
         return (rows if run is None else rows.where(F.col(RUN) == run)).select(*self.schema.fieldNames())
 
+    def before(self, number: int) -> DataFrame:
+        """The rows of runs with a lower number, for logs whose runs are numbered."""
+        return self._rows().where(F.col(RUN).cast("bigint") < number).select(*self.schema.fieldNames())
+
+    def _rows(self) -> DataFrame:
+        known = StructType([*self.schema, StructField(RUN, StringType())])
+        if not folder_exists(self.spark, self.path):
+            return self.spark.createDataFrame([], known)
+        return self.spark.read.schema(known).parquet(self.path)
+
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def folder_exists(spark: SparkSession, path: str) -> bool:
     place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     return place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(place)

@@ -16,7 +16,7 @@ import zlib
 from pyspark.sql import DataFrame, SparkSession
 
 from furorscope.operators import analytics, attacks, audit, duplicates, reports, selection, tagging, threats
-from furorscope.plans import jobs, minutes, tables, upkeep
+from furorscope.plans import jobs, line_ingest, minutes, tables, upkeep
 from furorscope.plans.landing import Landing
 from furorscope.schema import DEFAULT_TERM, POSTS
 from furorscope.session import checkpoint_root, work_path
@@ -182,6 +182,13 @@ def minute_ingest_log(spark: SparkSession, base: str, home: str | None = None) -
     return ingest.catch_up(land.posts(), land.lexicon(), land.stop_words()).log()
 
 
+def ingest_raw_fetches(spark: SparkSession, base: str) -> DataFrame:
+    """Parse, tag and store all raw lines; unreadable ones go to the quarantine beside the table."""
+    land = Landing(spark, base)
+    ingest = line_ingest.LineIngest(spark, _store(spark, base))
+    return ingest.run(land.raw_fetches(), land.lexicon(), land.stop_words())
+
+
 # Views and reports over the fact rows
 
 
@@ -379,6 +386,20 @@ def watermark_dedupe(spark: SparkSession, base: str) -> DataFrame:
     return dedupe_by_watermark(Landing(spark, base).posts())
 
 
+def stream_exact_dedupe(spark: SparkSession, base: str) -> DataFrame:
+    """The posts that the exact dedupe stream keeps after all fetches have passed through it in order."""
+    from furorscope.sources.posts import read_posts_stream
+    from furorscope.streaming import fetch_order
+
+    home = work_path(spark, "exact-dedupe")
+    fetch_order.land_in_order(Landing(spark, base).posts(), f"{home}/landed")
+    dedupe = fetch_order.ExactDedupe(spark, home)
+    stream = read_posts_stream(spark, f"{home}/landed", files_per_trigger=1)
+    name = f"exact_dedupe_{home[-12:]}"
+    dedupe.start(stream, f"{home}/checkpoint", name, {"availableNow": True}).awaitTermination()
+    return dedupe.read()
+
+
 def scheduled_ingest_backfill(spark: SparkSession, base: str) -> DataFrame:
     """Every minute tick of the scheduled ingest over the landed period."""
     from furorscope.streaming.schedule import backfill

@@ -20,8 +20,8 @@ from furorscope.schema import FETCHER_FIELDS, POSTS, RAW_FETCHES
 PARSED_COLUMNS = [f.name for f in POSTS.fields] + ["line_no"]
 QUARANTINE_COLUMNS = ["fetch_id", "line_no", "payload", "reason"]
 
-_DATE_TEXT = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
-_DIGITS = r"^[0-9]+$"
+_DATE_TEXT = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\z"
+_DIGITS = r"^[0-9]+\z"
 
 # Kinds the variant reports for the JSON values a field accepts.
 _INTEGER_KINDS = ("TINYINT", "SMALLINT", "INT", "BIGINT")
