@@ -61,15 +61,19 @@ def _post_owners(fact: DataFrame, threats: DataFrame, owner: str) -> DataFrame:
     return owners.join(threats.select("id", "negativity_factor"), "id")
 
 
-def hostile_authors(threats: DataFrame, fact: DataFrame) -> DataFrame:
-    """Authors ranked by the summed negativity of their threat posts."""
-    per_author = _post_owners(fact, threats, "user_id").groupBy("user_id").agg(
+def author_totals(threats: DataFrame, fact: DataFrame) -> DataFrame:
+    """Threat posts, summed and largest negativity of each author."""
+    return _post_owners(fact, threats, "user_id").groupBy("user_id").agg(
         F.count(F.lit(1)).alias("threat_posts"),
         F.sum("negativity_factor").alias("total_negativity"),
         F.max("negativity_factor").alias("max_negativity"),
     )
+
+
+def hostile_authors(threats: DataFrame, fact: DataFrame) -> DataFrame:
+    """Authors ranked by the summed negativity of their threat posts."""
     order = [F.col("total_negativity").desc(), F.col("user_id").asc_nulls_first()]
-    return global_rank(per_author, order, "author_rank").select(
+    return global_rank(author_totals(threats, fact), order, "author_rank").select(
         "user_id", "threat_posts", "total_negativity", "max_negativity", "author_rank"
     )
 

@@ -1,4 +1,4 @@
-"""How hostility gathers: hours that surge, cascades of linked posts, and a daily brief."""
+"""How hostility gathers: hours that surge and their causes, cascades of linked posts, and a daily brief."""
 
 from __future__ import annotations
 
@@ -41,6 +41,34 @@ def threat_surges(threats_by_term: DataFrame, posts: DataFrame, min_posts: int =
     return known.select("search", "hour_start", "threat_posts", "day_before", "total_negativity")
 
 
+def surge_causes(surges: DataFrame, threats_by_term: DataFrame, tokens: DataFrame, k: int = 10) -> DataFrame:
+    """The words that set the threat posts of each surge apart from those of the day before.
+
+    ``tokens`` (``search``, ``id``, ``token``) are the words of the posts.
+    ``excess`` tells how many more posts of the hour hold the word than the day
+    before suggests.  A word needs two posts in the hour and an excess above 0;
+    the ``k`` with the largest excess stay, ties in the order of the words.
+    Words are counted per hour first, so a surge meets 25 small groups, no posts.
+    """
+    hour = F.floor(F.unix_seconds("date") / HOUR).alias("_hour")
+    said = tokens.distinct().join(threats_by_term.select("search", "id", hour), ["search", "id"])
+    hourly = said.groupBy("search", "_hour", F.col("token").alias("word")).agg(F.count(F.lit(1)).alias("_n"))
+    own = F.floor(F.unix_seconds("hour_start") / HOUR)
+    hours = surges.withColumn("_own", own).withColumn("_hour", F.explode(F.sequence(own - DAY_HOURS, own)))
+    found = hours.join(hourly, ["search", "_hour"]).groupBy("search", "hour_start", "threat_posts", "day_before", "word").agg(
+        F.sum(F.when(F.col("_hour") == F.col("_own"), F.col("_n")).otherwise(0)).alias("posts"),
+        F.sum(F.when(F.col("_hour") < F.col("_own"), F.col("_n")).otherwise(0)).alias("posts_before"),
+    )
+    # The excess times the posts of the day before, a whole number, so that ties are exact.
+    scale = F.greatest("day_before", F.lit(1))
+    exact = F.col("posts") * scale - F.col("posts_before") * F.col("threat_posts")
+    found = found.withColumn("_exact", exact).where((F.col("posts") >= 2) & (F.col("_exact") > 0))
+    best = Window.partitionBy("search", "hour_start").orderBy(F.col("_exact").desc(), "word")
+    excess = F.col("posts") - F.col("posts_before") * F.col("threat_posts") / scale
+    ranked = found.withColumn("word_rank", F.row_number().over(best)).where(F.col("word_rank") <= k)
+    return ranked.select("search", "hour_start", "word_rank", "word", "posts", "posts_before", excess.cast("double").alias("excess"))
+
+
 def hostile_cascades(posts: DataFrame, threats: DataFrame) -> DataFrame:
     """Groups of posts linked by threads and reposts, in chains of any length, that hold a threat post.
 

@@ -15,8 +15,8 @@ import zlib
 
 from pyspark.sql import DataFrame, SparkSession
 
-from furorscope.operators import analytics, attacks, audit, duplicates, reports, selection, tagging, threats
-from furorscope.plans import jobs, line_ingest, minutes, tables, upkeep
+from furorscope.operators import analytics, attacks, audit, campaigns, duplicates, influence, reports, selection, tagging, threats
+from furorscope.plans import jobs, line_ingest, minutes, retag, tables, upkeep
 from furorscope.plans.landing import Landing
 from furorscope.schema import DEFAULT_TERM, POSTS
 from furorscope.session import checkpoint_root, work_path
@@ -162,6 +162,17 @@ def emotion_report_after_purge(spark: SparkSession, base: str) -> DataFrame:
     return reports.emotion_report(purge_duplicates(spark, base))
 
 
+def retag_posts(spark: SparkSession, base: str, lexicon: DataFrame, table_name: str = "tweets_retagged") -> DataFrame:
+    """Store the velmora posts as ``base`` tags them, unless stored before, and bring them up to date with ``lexicon``.
+
+    Returns the tags that came and went; none if the table is up to date already.
+    """
+    land = Landing(spark, base)
+    table = tables.store_table(spark, _store(spark, base), table_name)
+    jobs.catch_up(table, land.posts(), lambda posts: jobs.fact_rows(posts, land.lexicon(), land.stop_words()))
+    return retag.retag(table, _selected(spark, base), land.lexicon(), lexicon, land.stop_words())
+
+
 def daily_table_upkeep(spark: SparkSession, base: str, home: str | None = None) -> DataFrame:
     """One fact table kept up day by day: rows added, deleted by the purge and left, for each day of fetches.
 
@@ -345,6 +356,27 @@ def threat_surges(spark: SparkSession, base: str, min_posts: int = 5, factor: in
     return attacks.threat_surges(by_term, Landing(spark, base).posts(), min_posts, factor)
 
 
+def surge_causes(spark: SparkSession, base: str, k: int = 10) -> DataFrame:
+    """What each surge is about: the words that its posts hold far more often than those of the day before."""
+    land = Landing(spark, base)
+    by_term = threats.score(_all_terms_fact(spark, base), by=["search"]).select("search", "id", "date", "negativity_factor")
+    selected = selection.select_own_term(land.posts()).join(by_term.select("search", "id"), ["search", "id"], "left_semi")
+    tokens = tagging.author_tokens(selected, land.stop_words(), carry=("search", "id")).select("search", "id", "token")
+    return attacks.surge_causes(attacks.threat_surges(by_term, land.posts()), by_term, tokens, k)
+
+
+def attack_leaders(spark: SparkSession, base: str) -> DataFrame:
+    """Hostile authors with their influence in the network of reposts."""
+    fact, posts = _fact(spark, base), Landing(spark, base).posts()
+    return influence.attack_leaders(posts, analytics.author_totals(threats.score(fact), fact))
+
+
+def copied_attacks(spark: SparkSession, base: str, min_words: int = 5, min_share: int = 80) -> DataFrame:
+    """Hostile texts that several accounts post in nearly the same words."""
+    land = Landing(spark, base)
+    return campaigns.copied_attacks(land.posts(), land.stop_words(), _threats(spark, base), min_words, min_share)
+
+
 def hostile_cascades(spark: SparkSession, base: str) -> DataFrame:
     return attacks.hostile_cascades(Landing(spark, base).posts(), _threats(spark, base))
 
