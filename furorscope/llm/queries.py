@@ -8,6 +8,7 @@ and ``benchmark`` (``item_id``, ``text``).
 from __future__ import annotations
 
 import os
+import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,8 +28,8 @@ from furorscope.llm import (
 )
 from furorscope.session import work_path
 
-#: The key of surrogates for runs that nobody needs to repeat; jobs on real data set their own.
-SURROGATE_KEY = os.environ.get("SURROGATE_KEY", "furorscope")
+#: The secret key of surrogates. Without one of your own, each run draws another, so that nobody can undo it.
+SURROGATE_KEY = os.environ.get("SURROGATE_KEY") or secrets.token_hex(32)
 
 
 def tokenizer_file() -> str:

@@ -35,7 +35,13 @@ _LISTS = {k: v.split() for k, v in GIVEN_NAMES.items()}
 _LIST_OF = {name: k for k, v in _LISTS.items() for name in v}
 
 #: Titles that are followed by a person's name.
-TITLES = "Mr Mrs Ms Miss Herr Frau Señor Señora Monsieur Madame Господин Госпожа".split()
+TITLES = "Mr Mrs Ms Miss Dr Doctor Prof Professor Sir Dame Herr Frau Señor Señora Monsieur Madame Господин Госпожа".split()
+#: Words that make a place or an institution of the given name before them.
+PLACES = set(
+    "Airport Avenue Bay Beach Bridge Castle Cathedral Church City College County Court Cross Falls Garden Gardens Hall "
+    "Harbour Hill Hospital Hotel House Island Islands Lake Lane Line Museum Palace Park Place River Road School Square "
+    "Station Street Theatre Tower University Valley".split()
+)
 
 #: Letters and digits that may stand for each other. Each character is in one alphabet at most.
 LETTERS = ["0123456789", "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ"]
@@ -183,21 +189,31 @@ class Surrogates:
     def replace(self, text: str) -> tuple[str, int]:
         """The text with surrogates, and how many. Names are also replaced where they stand alone later on."""
         count, known = 0, {}
-
-        def value(m: re.Match) -> str:
+        for m in _NAMES.finditer(text):
+            if m["family"] not in PLACES:
+                for word in (m["after"] or f"{m['given']} {m['family']}").split(" "):
+                    known[word] = self.name(word)
+        names = re.compile(rf"\b(?:{'|'.join(map(re.escape, sorted(known, key=len, reverse=True)))})\b") if known else None
+        out, at = [], 0
+
+        def plain(end: int) -> None:
+            """Add the text up to the next value, with its names replaced. Names inside a value are part of it."""
             nonlocal count
-            kind = m.lastgroup
-            at, new = m.start(kind) - m.start(), getattr(self, kind)(m[kind])
-            count += new != m[kind]
-            return m[0][:at] + new + m[0][at + len(m[kind]) :]
+            part = text[at:end]
+            if names:
+                part, n = names.subn(lambda m: known[m[0]], part)
+                count += n
+            out.append(part)
 
-        for m in _NAMES.finditer(text):
-            for word in (m["after"] or f"{m['given']} {m['family']}").split(" "):
-                known[word] = self.name(word)
-        if known:
-            longest = sorted(known, key=len, reverse=True)
-            text, count = re.subn(rf"\b(?:{'|'.join(map(re.escape, longest))})\b", lambda m: known[m[0]], text)
-        return _VALUES.sub(value, text), count
+        for m in _VALUES.finditer(text):
+            kind = m.lastgroup
+            new = getattr(self, kind)(m[kind])
+            if new != m[kind]:
+                plain(m.start(kind))
+                out.append(new)
+                count, at = count + 1, m.end(kind)
+        plain(len(text))
+        return "".join(out), count
 
 
 def replace_personal_data(docs: DataFrame, key: str, text: str = "text") -> DataFrame:
