@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from furorscope.llm.components import stored
 from furorscope.llm.repeats import _extreme
 from furorscope.llm.words import mix, shingles, slices, words
+from furorscope.operators.broadcast import bounded_broadcast
 
 #: Hash functions. Two passages meet if any of them has the same least token in both.
 FUNCTIONS = 6
@@ -25,9 +26,40 @@ FUNCTIONS = 6
 _ODD = mix(np.arange(501, 501 + FUNCTIONS, dtype=np.uint64)) | np.uint64(1)
 #: Bits that stand for the tokens around a window's least one, in parts of 64.
 PARTS = [f"near{k}" for k in range(4)]
+#: The columns of a passage found.
+NAMES = ["doc_id", "first_word", "n_words", "source_id", "source_first_word", "similarity"]
+PASSAGE = ", ".join(f"{n} {'double' if n == 'similarity' else 'long'}" for n in NAMES)
 WINDOW = "key long, id long, at int, first int, last int, " + ", ".join(f"{x} long" for x in PARTS)
 
 
+#: Rows and bytes of tokens that a batch of passages holds at most, but for a single longer passage.
+BATCH_ROWS, BATCH_BYTES = 5_000, 4_000_000
+
+
+def batches_of(rows: Iterator[tuple], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    """``rows`` in batches of bounded size."""
+    held, size = [], 0
+    for row in rows:
+        held.append(row)
+        size += sum(len(x) for x in row if isinstance(x, bytes))
+        if len(held) >= BATCH_ROWS or size >= BATCH_BYTES:
+            yield _batch(held, schema)
+            held, size = [], 0
+    if held:
+        yield _batch(held, schema)
+
+
+def _batch(rows: list[tuple], schema: pa.Schema) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(x, f.type) for x, f in zip(zip(*rows, strict=True), schema, strict=True)], schema=schema)
+
+
+def rows_of(batches: Iterator[pa.RecordBatch], rows: int = 100) -> Iterator[tuple]:
+    """The rows of ``batches``, few of them as Python values at a time."""
+    for batch in batches:
+        for at in range(0, batch.num_rows, rows):
+            yield from zip(*(c.to_pylist() for c in batch.slice(at, rows).columns), strict=True)
+
+
 def token_bits(values: np.ndarray, least: int) -> np.ndarray:
     """A bit for each token, or all of them for one that is repeated within `least` tokens, and a last row without any."""
     out = np.zeros((len(values) + 1, len(PARTS)), np.uint64)
@@ -134,11 +166,8 @@ def _candidates(asking: DataFrame, hubs: DataFrame, least: int, threshold: float
     )
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows = [(i, s, *p) for i, s, w in zip(*(c.to_pylist() for c in batch.columns), strict=True) for p in regions(w, least)]
-            columns = list(zip(*rows, strict=True)) or [[]] * 6
-            kinds = (pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.int32(), pa.int32())
-            yield pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(columns, kinds, strict=True)], ["id", "source", "first", "last", "ahead", "most"])
+        fields = [("id", pa.int64()), ("source", pa.int64()), *((x, pa.int32()) for x in ("first", "last", "ahead", "most"))]
+        yield from batches_of(((i, s, *p) for i, s, w in rows_of(batches) for p in regions(w, least)), pa.schema(fields))
 
     pairs = common.groupBy("id", "source").agg(F.collect_list("w").alias("w"))
     return pairs.mapInArrow(run, "id long, source long, first int, last int, ahead int, most int")
@@ -147,19 +176,20 @@ def _candidates(asking: DataFrame, hubs: DataFrame, least: int, threshold: float
 def _tokens(docs: DataFrame, wanted: DataFrame, width: int) -> DataFrame:
     """``pair``, ``role``, ``begin`` and ``tokens``, hashes of the tokens in order, of each passage of ``wanted``."""
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def passages(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         for batch in slices(batches, 0):
             found = words(batch.column(0))
             values, offsets = shingles(found.hashes, found.offsets, width)
-            rows = []
-            for i, own in enumerate(batch.column(1).to_pylist()):
+            for i, own in enumerate(batch.column(1)):
                 for p in own:
+                    p = p.as_py()
                     a, b = max(0, p["first"]), min(p["last"] + 1, int(offsets[i + 1] - offsets[i]))
                     part = (values[offsets[i] + a : offsets[i] + b] >> np.uint64(32)).astype(np.uint32)
-                    rows.append((p["pair"], p["role"], a, part.tobytes()))
-            columns = list(zip(*rows, strict=True)) or [[]] * 4
-            kinds = (pa.int64(), pa.int32(), pa.int32(), pa.binary())
-            yield pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(columns, kinds, strict=True)], ["pair", "role", "begin", "tokens"])
+                    yield p["pair"], p["role"], a, part.tobytes()
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        fields = [("pair", pa.int64()), ("role", pa.int32()), ("begin", pa.int32()), ("tokens", pa.binary())]
+        yield from batches_of(passages(batches), pa.schema(fields))
 
     own = wanted.groupBy("id").agg(F.collect_list(F.struct("pair", "role", "first", "last")).alias("wanted"))
     return docs.join(own, "id").select("text", "wanted").mapInArrow(run, "pair long, role int, begin int, tokens binary")
@@ -202,21 +232,24 @@ def _compare(plain: DataFrame, pairs: DataFrame, width: int, least: int, thresho
     other = tokens.where("role = 1").select("pair", F.col("begin").alias("there"), F.col("tokens").alias("other"))
     both = tokens.where("role = 0").join(other, "pair").join(pairs.select("pair", "id", "source"), "pair")
 
+    def found(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        for i, begin, own, source, there, other in rows_of(batches):
+            own, other = np.frombuffer(own, np.uint32), np.frombuffer(other, np.uint32)
+            if len(other):
+                for first, last, at, similarity in best_passages(own, other, least, threshold):
+                    yield i, begin + first, last - first + width, source, there + at, similarity
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows = []
-            for i, begin, own, source, there, other in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                own, other = np.frombuffer(own, np.uint32), np.frombuffer(other, np.uint32)
-                if len(other):
-                    for first, last, at, similarity in best_passages(own, other, least, threshold):
-                        rows.append((i, begin + first, last - first + width, source, there + at, similarity))
-            columns = list(zip(*rows, strict=True)) or [[]] * 6
-            kinds = (pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.float64())
-            yield pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(columns, kinds, strict=True)], names)
-
-    names = ["doc_id", "first_word", "n_words", "source_id", "source_first_word", "similarity"]
-    schema = ", ".join(f"{n} {'double' if n == 'similarity' else 'long'}" for n in names)
-    return both.select("id", "begin", "tokens", "source", "there", "other").mapInArrow(run, schema)
+        yield from batches_of(found(batches), pa.schema([(n, pa.float64() if n == "similarity" else pa.int64()) for n in NAMES]))
+
+    return both.select("id", "begin", "tokens", "source", "there", "other").mapInArrow(run, PASSAGE)
+
+
+def exact_copies(plain: DataFrame) -> DataFrame:
+    """``id`` and ``source``, the least id with the same text, of every text that isn't the first."""
+    digests = plain.select("id", F.md5("text").alias("digest")).where("digest is not null")
+    first = digests.groupBy("digest").agg(F.min("id").alias("source"))
+    return digests.join(first, "digest").where("id != source").select("id", "source")
 
 
 def find_passages(
@@ -232,20 +265,28 @@ def find_passages(
     So a passage in many documents gives a few rows for each, not one for each
     pair, and the first document with it has none. A passage at the very
     threshold is no candidate about once in 15,000 times; one that is copied
-    word for word always is. Null and short texts have no passages. Ids are
-    distinct integers.
+    word for word always is. A text that equals an earlier one is a single
+    passage of it, and only the first of them is compared with others. Null and
+    short texts have no passages. Ids are distinct integers.
     """
-    plain = docs.select(F.col(doc_id).cast("long").alias("id"), F.col(text).alias("text"))
+    every = docs.select(F.col(doc_id).cast("long").alias("id"), F.col(text).alias("text"))
+    copies = bounded_broadcast(stored(exact_copies(every), "exact-copies"))
+    size = F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+")).cast("long")
+    whole = every.join(copies, "id").select(
+        F.col("id").alias("doc_id"), F.lit(0).cast("long").alias("first_word"), size.alias("n_words"), F.col("source").alias("source_id"),
+        F.lit(0).cast("long").alias("source_first_word"), F.lit(1.0).alias("similarity"),
+    ).where(F.col("n_words") >= least_words)
+    plain = every.join(copies, "id", "left_anti")
     least = least_words - width + 1
     found = windows(plain, width, least)
     several = found.groupBy("key").agg(F.min("id").alias("_a"), F.max("id").alias("_b"), F.count("*").alias("n")).where("_a != _b")
     shared = stored(found.join(several.select("key", "n"), "key"), "windows")
     place = F.row_number().over(Window.partitionBy("key").orderBy("id", "at"))
-    asking, done, upto, out = shared, 0, 1, None
+    asking, done, upto, out = shared, 0, 1, whole
     while True:
         hubs = shared.where(F.col("n") > done + 1).withColumn("_place", place).where(F.col("_place") <= upto).where(F.col("_place") > done)
         passages = stored(_compare(plain, _candidates(asking, hubs, least, threshold), width, least, threshold), "compared")
-        out = passages if out is None else out.union(passages)
+        out = out.union(passages)
         around = passages.select(F.col("doc_id").alias("id"), F.col("first_word").alias("_from"), (F.col("first_word") + F.col("n_words")).alias("_to"))
         left = asking.where(F.col("n") > upto + 1).alias("w").join(around.alias("p"), F.expr("w.id = p.id and w.at >= p._from and w.at < p._to"), "left_anti")
         asking = stored(left, "windows")

@@ -85,5 +85,14 @@ def test_touching_passages_from_places_far_apart(spark):
         assert len(words & set(range(30, 330))) >= 290
 
 
+def test_equal_texts_are_one_passage_each(spark):
+    text, short = " ".join(f"w{i}" for i in range(80)), "a b c"
+    rows = [(5, text), (6, "so\u00a0 " + text), (7, text), (8, text), (9, short), (10, short), (11, None), (12, None)]
+    got = {r.doc_id: tuple(r)[1:] for r in find_passages(spark.createDataFrame(rows, "doc_id int, text string")).collect()}
+    first, size, source, _, similarity = got.pop(6)
+    assert (first, size, source) == (1, 80, 5) and similarity > 0.95
+    assert got == {7: (0, 80, 5, 0, 1.0), 8: (0, 80, 5, 0, 1.0)}
+
+
 def test_empty_table(spark):
     assert find_passages(spark.createDataFrame([], "doc_id long, text string")).collect() == []
