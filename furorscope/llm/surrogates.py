@@ -68,7 +68,7 @@ _VALUES = re.compile(
     """
 )
 _NAMES = re.compile(
-    rf"\b(?P<title>{'|'.join(TITLES)})\.?[ ](?P<after>{_CAPITAL}(?:[ ]{_CAPITAL})?)|\b(?P<given>{'|'.join(_LIST_OF)})[ ](?P<family>{_CAPITAL})"
+    rf"\b(?=[A-ZА-Я])(?:(?P<title>{'|'.join(TITLES)})\.?[ ](?P<after>{_CAPITAL}(?:[ ]{_CAPITAL})?)|(?P<given>{'|'.join(_LIST_OF)})[ ](?P<family>{_CAPITAL}))"
 )
 
 FIELDS = [T.StructField("n_entities", T.LongType()), T.StructField("safe_text", T.StringType())]
