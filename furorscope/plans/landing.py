@@ -6,6 +6,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from furorscope.plans.runlog import is_folder
+from furorscope.schema import RAW_FETCHES
 from furorscope.sources.posts import read_posts
 from furorscope.sources.raw_fetches import read_raw_fetches
 from furorscope.sources.wordlists import read_lexicon, read_stop_words
@@ -25,6 +27,13 @@ class Landing:
     def raw_fetches(self) -> DataFrame:
         return read_raw_fetches(self.spark, self._path("raw_fetches"))
 
+    def raw_fetches_stream(self) -> DataFrame:
+        """The raw lines as a stream of their files. Streams read folders, so a table of one file is picked from its own."""
+        stream, path = self.spark.readStream.schema(RAW_FETCHES), self._path("raw_fetches")
+        if is_folder(self.spark, path):
+            return stream.parquet(path)
+        return stream.option("pathGlobFilter", path.rsplit("/", 1)[1]).parquet(self.base)
+
     def lexicon(self) -> DataFrame:
         return read_lexicon(self.spark, self._path("lexicon"))
 

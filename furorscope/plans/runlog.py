@@ -46,6 +46,16 @@ class RunLog:
         return self.spark.read.schema(known).parquet(self.path)
 
 
-def folder_exists(spark: SparkSession, path: str) -> bool:
+def _place(spark: SparkSession, path: str):
     place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    return place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(place)
+    return place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), place
+
+
+def folder_exists(spark: SparkSession, path: str) -> bool:
+    files, place = _place(spark, path)
+    return files.exists(place)
+
+
+def is_folder(spark: SparkSession, path: str) -> bool:
+    files, place = _place(spark, path)
+    return files.getFileStatus(place).isDirectory()

@@ -432,6 +432,20 @@ def stream_exact_dedupe(spark: SparkSession, base: str) -> DataFrame:
     return dedupe.read()
 
 
+def live_threat_monitor(spark: SparkSession, base: str, home: str | None = None) -> DataFrame:
+    """Incidents of every search term after all raw lines have passed through the live monitor.
+
+    ``home`` is the folder of the monitor's tables and its progress, by default a new one.
+    """
+    from furorscope.streaming.incidents import ThreatMonitor
+
+    land = Landing(spark, base)
+    home = home or work_path(spark, "threat-monitor")
+    monitor = ThreatMonitor(spark, home, land.lexicon(), land.stop_words())
+    monitor.start(land.raw_fetches_stream(), f"monitor_{home[-12:]}", {"availableNow": True}).awaitTermination()
+    return monitor.incidents()
+
+
 def scheduled_ingest_backfill(spark: SparkSession, base: str) -> DataFrame:
     """Every minute tick of the scheduled ingest over the landed period."""
     from furorscope.streaming.schedule import backfill

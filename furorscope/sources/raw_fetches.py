@@ -87,21 +87,27 @@ def parse_payloads(raw: DataFrame) -> DataFrame:
         .when(F.col("_p_id").isNull(), F.lit("missing or bad id"))
         .when(F.col("_p_date").isNull(), F.lit("missing or bad date"))
     )
+    own = [c for c in ("search",) if c in raw.columns]
     out = parsed.select(
         "fetch_id",
         "fetched_at",
         "line_no",
         "payload",
+        *own,
         "_v",
         *[fields[f.name].alias(f"_p_{f.name}") for f in FETCHER_FIELDS.fields],
     )
     return out.withColumn("_reason", reason).drop("_v")
 
 
-def valid_lines(parsed: DataFrame) -> DataFrame:
-    """Typed post rows of the readable lines, with fetch_id, fetched_at, line_no."""
+def valid_lines(parsed: DataFrame, own_search: bool = False) -> DataFrame:
+    """Typed post rows of the readable lines, with fetch_id, fetched_at, line_no.
+
+    With ``own_search``, the search term is the line's own, whatever its payload says.
+    """
+    names = {f.name: f"_p_{f.name}" for f in FETCHER_FIELDS.fields} | ({"search": "search"} if own_search else {})
     return parsed.where(F.col("_reason").isNull()).select(
-        *[F.col(f"_p_{f.name}").alias(f.name) for f in FETCHER_FIELDS.fields],
+        *[F.col(source).alias(name) for name, source in names.items()],
         "fetch_id",
         "fetched_at",
         "line_no",
