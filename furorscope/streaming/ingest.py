@@ -2,7 +2,8 @@
 
 The tagging plan is stateless (two generators and two stream-static
 broadcast joins), so each micro-batch is tagged on its own and the table
-equals the batch job's whatever the batch boundaries.  The Parquet file
+equals the batch job's whatever the batch boundaries.  A micro-batch adds a
+file for each of its tasks, however many fetches it holds.  The Parquet file
 sink records every committed batch in its log, so a batch replayed after a
 failure adds no rows and a restart from the checkpoint loses nothing.
 """
@@ -50,7 +51,6 @@ def start_ingest(
         tagged_stream(posts_stream, lexicon, stop_words, term)
         .writeStream.format("parquet")
         .outputMode("append")
-        .partitionBy("fetch_id")
         .option("checkpointLocation", checkpoint)
         .queryName(name)
         .trigger(**trigger)

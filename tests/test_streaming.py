@@ -55,6 +55,18 @@ def test_ingest_restart_and_replay_equal_batch(spark, data_root, scratch):
     assert bag(ingest.read_fact(spark, table).collect()) == expected
 
 
+def test_ingest_files_do_not_grow_with_fetches(spark, scratch):
+    lexicon = spark.createDataFrame([("awful", "anger")], "word string, sentiment string")
+    stop_words = spark.createDataFrame([("the", "short")], "word string, source string")
+    rows = [post(i, "the awful velmora", fetch_id=i) for i in range(60)]
+    _land(posts_frame(spark, rows), f"{scratch}/landing", scratch, 0)
+    stream = read_posts_stream(spark, f"{scratch}/landing", files_per_trigger=1)
+    ckpt, table = f"{scratch}/ckpt", f"{scratch}/fact"
+    ingest.start_ingest(stream, lexicon, stop_words, table, ckpt, trigger=DRAIN).awaitTermination()
+    assert ingest.read_fact(spark, table).select("fetch_id").distinct().count() == 60
+    assert len(glob.glob(f"{table}/**/*.parquet", recursive=True)) <= spark.sparkContext.defaultParallelism
+
+
 @pytest.mark.parametrize("backlog", [False, True])
 def test_dedupe_stream_matches_batch(spark, scratch, backlog):
     t = dt.datetime(2026, 3, 2, 0, 0, tzinfo=dt.timezone.utc)
