@@ -74,8 +74,8 @@ def parse_payloads(raw: DataFrame) -> DataFrame:
     Use :func:`valid_lines` and :func:`quarantined_lines` to split the result;
     persisting it first lets both halves share one parse.
     """
-    v = F.try_parse_json(F.col("payload"))
-    parsed = raw.withColumn("_v", v)
+    # Spark would parse a line anew for every mention of it in a filter, but moves no filter before an explode.
+    parsed = raw.withColumn("_v", F.explode(F.array(F.try_parse_json("payload"))))
     pv = F.col("_v")
     fields = {f.name: _field(pv, f.name, f.dataType) for f in FETCHER_FIELDS.fields if f.name != "id"}
     fields["id"] = _id(pv)

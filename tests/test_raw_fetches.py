@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from furorscope.schema import RAW_FETCHES
 from furorscope.sources.raw_fetches import parse_payloads, quarantined_lines, valid_lines
 
@@ -44,3 +46,10 @@ def test_valid_and_quarantined_lines(spark):
     assert bad[3] == bad[4] == "empty line"
     assert bad[5] == "unreadable JSON"
     assert bad[6] == "not a JSON object"
+
+
+def test_lines_are_parsed_once(spark):
+    lines = spark.range(3).select(F.lit(1).alias("fetch_id"), F.current_timestamp().alias("fetched_at"), F.col("id").alias("line_no"), F.col("id").cast("string").alias("payload"))
+    for half in (valid_lines, quarantined_lines):
+        plan = half(parse_payloads(lines))._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("parseJson") == 1
