@@ -145,12 +145,13 @@ class FactTable:
 
 
 def all_tweets(fact: DataFrame) -> DataFrame:
-    """Distinct tagged rows over the 40 columns, by date (nulls first), id, word, emotion."""
-    return (
-        fact.select(*TAGGED_COLUMNS)
-        .distinct()
-        .orderBy(F.col("date").asc_nulls_first(), "id", "tweet_analysis", "sentiment")
-    )
+    """Distinct tagged rows over the 40 columns, by date (nulls first), id, word, emotion.
+
+    Rows are put in order before equal ones are dropped, which then lie together, so
+    that the wide rows are shuffled once for both.
+    """
+    order = [F.col("date").asc_nulls_first(), F.col("id"), F.col("tweet_analysis"), F.col("sentiment")]
+    return fact.select(*TAGGED_COLUMNS).repartitionByRange(*order).distinct().orderBy(*order)
 
 
 def purge(table: FactTable, stop_first: Iterable[StreamingQuery] = ()) -> int:

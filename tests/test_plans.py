@@ -54,3 +54,9 @@ def test_latest_posts_is_bounded_top_n(spark, base):
 def test_counts_combine_before_the_shuffle(spark, base):
     text = plan(runs.emotion_report(spark, base))
     assert "partial_count" in text
+
+
+def test_all_tweets_shuffles_wide_rows_once(spark, base):
+    text = plan(runs.all_tweets(spark, base))
+    # The word lists are shuffled by word; tagged rows would be by all columns, id first.
+    assert text.count("Arguments: rangepartitioning(") == 1 and "hashpartitioning(id#" not in text
