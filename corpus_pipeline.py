@@ -45,8 +45,9 @@ def replace_private_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token ids, as little-endian unsigned 32-bit integers, and their number for each document."""
-    return bpe.encode_texts(docs, tokenizer_file(), decode=False).select("doc_id", "lang", "source", "n_tokens", "token_ids")
+    """Token ids, as little-endian unsigned 32-bit integers, their number and the text that they decode to for each document."""
+    found = bpe.encode_texts(docs, tokenizer_file())
+    return found.select("doc_id", "lang", "source", "n_tokens", "token_ids", "decoded_text")
 
 
 STAGES = [

@@ -3,8 +3,12 @@
 from __future__ import annotations
 
 import random
+import struct
+
+from tokenizers import Tokenizer
 
 from corpus_pipeline import STAGES, run
+from furorscope.llm.queries import tokenizer_file
 
 SYLLABLES = ["ta", "ren", "ou", "lis", "mar", "en", "ti", "so", "de", "kal", "pi", "nu"]
 
@@ -31,6 +35,10 @@ def test_clean_documents_stay_and_the_others_go(spark, scratch):
     spark.createDataFrame([(1, leaked), (2, None)], "item_id long, text string").write.parquet(f"{scratch}/benchmark.parquet")
     got = {r.doc_id: r for r in run(spark, scratch).collect()}
     assert sorted(got) == [1, 4] and all(r.n_tokens * 4 == len(r.token_ids) > 0 for r in got.values())
+    tokenizer = Tokenizer.from_file(tokenizer_file())
+    for r in got.values():
+        ids = [x for (x,) in struct.iter_unpack("<I", r.token_ids)]
+        assert r.decoded_text == tokenizer.decode(ids, skip_special_tokens=False) != ""
 
 
 def test_no_documents_no_tokens(spark, scratch):
