@@ -58,5 +58,6 @@ def test_counts_combine_before_the_shuffle(spark, base):
 
 def test_all_tweets_shuffles_wide_rows_once(spark, base):
     text = plan(runs.all_tweets(spark, base))
-    # The word lists are shuffled by word; tagged rows would be by all columns, id first.
-    assert text.count("Arguments: rangepartitioning(") == 1 and "hashpartitioning(id#" not in text
+    # The word lists are shuffled by one or two columns; tagged rows would be by all of theirs.
+    assert text.count("Arguments: rangepartitioning(") == 1
+    assert all(x.count("#") <= 2 for x in re.findall(r"hashpartitioning\(.*", text))
