@@ -139,3 +139,11 @@ def test_a_retagged_table_equals_one_made_with_the_new_lexicon(spark, data_root,
     assert len(after) - len(before) == sum(r.n if r.change == "added" else -r.n for r in log)
     assert spark.table("active_threats1").count() == len({r.id for r in table.read().where("sentiment in ('anger', 'disgust', 'fear')").collect()})
     assert retag.retag(table, selected, old, new, stop).collect() == [] and bag(table.read().collect()) == after
+
+
+def test_one_rare_word_in_common_is_not_enough(spark):
+    from furorscope.operators.campaigns import rare_words
+
+    texts = [(1, list("apqrs")), (2, list("atuvw")), (3, list("pqrstuvwx")), (4, list("pqrstuvwy"))]
+    rare = rare_words(spark.createDataFrame(texts, "text long, words array<string>"), 80)
+    assert rare.where("text < 3").groupBy("word").count().where("count > 1").isEmpty()
