@@ -24,6 +24,8 @@ from furorscope.schema import SEVERE_EMOTIONS
 
 VERSION = "_version"
 PARTIAL_BATCH = "_batch_id"
+#: Partitions that the state of counts is kept in. Each costs a task and files in every trigger.
+STATE_PARTITIONS = 8
 
 
 class _VersionWriter:
@@ -74,17 +76,27 @@ def start_live_counts(
     name: str,
     trigger: dict | None = None,
 ) -> StreamingQuery:
-    """Row counts per ``keys``, the whole result rewritten after every trigger."""
+    """Row counts per ``keys``, the whole result rewritten after every trigger.
+
+    The state has one row per group, so it is kept in few partitions.
+    """
     trigger = trigger or {"processingTime": "60 seconds"}
     counts = fact_stream.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
-    return (
+    writer = (
         counts.writeStream.outputMode("complete")
         .foreachBatch(_VersionWriter(out_path))
         .option("checkpointLocation", checkpoint)
         .queryName(name)
         .trigger(**trigger)
-        .start()
     )
+    # A query keeps the settings that it starts with.
+    conf, key = fact_stream.sparkSession.conf, "spark.sql.shuffle.partitions"
+    previous = conf.get(key)
+    conf.set(key, str(min(int(previous), STATE_PARTITIONS)))
+    try:
+        return writer.start()
+    finally:
+        conf.set(key, previous)
 
 
 def start_partials(
