@@ -11,10 +11,9 @@ def spread(df: DataFrame) -> DataFrame:
     A small table stored as one Parquet row group scans as one partition,
     and tagging would then run in one task.  Large inputs already scan into
     many partitions, so nothing changes for them and no shuffle is added.
+    A stream is always spread, as nobody knows how few files its next batch has.
     """
-    if df.isStreaming:
-        return df
     parallelism = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < parallelism:
+    if df.isStreaming or df.rdd.getNumPartitions() < parallelism:
         return df.repartition(parallelism)
     return df
