@@ -6,7 +6,7 @@ import random
 
 import numpy as np
 
-from furorscope.llm.passages import compact_windows, find_passages
+from furorscope.llm.passages import common_run, compact_windows, find_passages, windows
 
 
 def test_compact_windows_hold_every_passage_by_its_least_value():
@@ -20,6 +20,25 @@ def test_compact_windows_hold_every_passage_by_its_least_value():
                 assert sum(p == at and a <= i and j <= b for (a, b), p in found.items()) == 1
 
 
+def test_passages_at_the_threshold_have_a_common_run():
+    draw, least = random.Random(9), common_run(46, 5, 0.8)
+    shingles = lambda x: {tuple(x[i : i + 5]) for i in range(len(x) - 4)}
+    near, shortest = 0, 1000
+    for _ in range(20_000):
+        own = list(range(draw.randint(50, 160)))
+        changed = sorted(draw.sample(own, draw.randint(1, 4)))
+        a, b = shingles(own), shingles([-x - 1 if x in changed else x for x in own])
+        if len(a & b) >= 0.8 * len(a | b):
+            near += 1
+            shortest = min(shortest, max(y - x - 1 for x, y in zip([-1, *changed], [*changed, len(own)], strict=True)))
+    assert near > 1000 and least <= shortest <= least + 1
+
+
+def test_a_text_that_repeats_a_word_has_few_windows(spark):
+    rows = [(1, "again " * 3000), (2, "again and " * 1500)]
+    assert windows(spark.createDataFrame(rows, "id long, text string"), 24, 50).count() < 600
+
+
 def test_planted_passages(spark):
     draw = random.Random(8)
     say = lambda n: [f"w{draw.randrange(5000)}" for _ in range(n)]
