@@ -26,6 +26,8 @@ VERSION = "_version"
 PARTIAL_BATCH = "_batch_id"
 #: Partitions that the state of counts is kept in. Each costs a task and files in every trigger.
 STATE_PARTITIONS = 8
+#: The columns of fact rows that partial results are made of.
+PARTIAL_COLUMNS = ["date", "id", "tweet_analysis", "sentiment"]
 
 
 class _VersionWriter:
@@ -107,7 +109,11 @@ def start_partials(
     name: str,
     trigger: dict | None = None,
 ) -> StreamingQuery:
-    """Write ``partial(batch)`` of every micro-batch to its own partition."""
+    """Write ``partial(batch)`` of every micro-batch to its own partition.
+
+    Spark reads every column of a stream whose batches go to a function, so
+    the batches hold ``PARTIAL_COLUMNS`` only.
+    """
     trigger = trigger or {"processingTime": "60 seconds"}
 
     def write(batch: DataFrame, batch_id: int) -> None:
@@ -121,7 +127,7 @@ def start_partials(
         )
 
     return (
-        fact_stream.writeStream.foreachBatch(write)
+        fact_stream.select(*PARTIAL_COLUMNS).writeStream.foreachBatch(write)
         .option("checkpointLocation", checkpoint)
         .queryName(name)
         .trigger(**trigger)

@@ -114,3 +114,20 @@ def test_live_counts_follow_the_table(spark, data_root, scratch):
     run(f"{table}/part_a")
     first = bag(live.read_latest(spark, out).collect())
     assert first == bag(reports.emotion_counts(fact.where("fetch_id % 2 = 0")).collect())
+
+
+def test_partial_results_read_only_their_columns(spark, data_root, scratch):
+    land = Landing(spark, f"{data_root}/sf0.001")
+    fact = fact_rows(land.posts(), land.lexicon(), land.stop_words()).select(*FACT_COLUMNS)
+    fact.write.parquet(f"{scratch}/fact")
+    seen = []
+
+    def partial(batch):
+        seen.append(batch.columns)
+        return live.hourly_partial(batch)
+
+    stream = ingest.read_fact_stream(spark, f"{scratch}/fact")
+    live.start_partials(stream, partial, f"{scratch}/out", f"{scratch}/ckpt", name="partials_test", trigger=DRAIN).awaitTermination()
+    assert seen and all(x == live.PARTIAL_COLUMNS for x in seen)
+    counted = live.hourly_from_partials(spark.read.parquet(f"{scratch}/out"))
+    assert bag(counted.collect()) == bag(live.hourly_from_partials(live.hourly_partial(fact)).collect())
