@@ -101,15 +101,17 @@ def enrich(
     and posts whose words all miss give nothing.  Columns are the fact
     table's; ``with_positions`` adds piece_pos and sub_pos.
     """
-    carry = [*POST_COLUMNS, "fetch_id"]
-    toks = author_tokens(flatten_list_columns(selected), stop_words, author_match, carry=carry)
+    # Every piece and token is a row with its post. As one value, the post is copied whole instead of column by column.
+    post = F.struct(*POST_COLUMNS, "fetch_id").alias("_post")
+    posts = flatten_list_columns(selected).select("tweet", "username", "name", post)
+    toks = author_tokens(posts, stop_words, author_match, carry=["_post"])
     lex = bounded_broadcast(load_lexicon(lexicon).withColumnRenamed("word", "_word"))
     tagged = toks.join(lex, F.col("token") == F.col("_word"))
     cols = [
-        *POST_COLUMNS,
+        *(F.col(f"_post.{c}") for c in POST_COLUMNS),
         F.col("token").alias("tweet_analysis"),
         "sentiment",
-        "fetch_id",
+        "_post.fetch_id",
     ]
     if with_positions:
         cols += ["piece_pos", "sub_pos"]

@@ -61,3 +61,9 @@ def test_all_tweets_shuffles_wide_rows_once(spark, base):
     # The word lists are shuffled by one or two columns; tagged rows would be by all of theirs.
     assert text.count("Arguments: rangepartitioning(") == 1
     assert all(x.count("#") <= 2 for x in re.findall(r"hashpartitioning\(.*", text))
+
+
+def test_tagging_copies_a_post_as_one_value(spark, base):
+    # What each piece and token takes along: its post, and what the author filter needs.
+    carried = re.findall(r"^Arguments: posexplode\(.*\), \[([^\]]*)\], false", plan(runs.enrich_posts(spark, base)), flags=re.M)
+    assert len(carried) == 2 and all(x.count("#") <= 4 for x in carried)
