@@ -30,26 +30,31 @@ def clean_posts(posts: DataFrame) -> DataFrame:
     return posts.select("id", "fetch_id", clean_text(F.col("tweet")).alias("clean_text"))
 
 
-def split_pieces(posts: DataFrame, stop_words: DataFrame, carry: Sequence[str] = ("id", "fetch_id")) -> DataFrame:
+def split_pieces(
+    posts: DataFrame, stop_words: DataFrame, carry: Sequence[str] = ("id", "fetch_id"), gathered: bool = False
+) -> DataFrame:
     """Kept pieces of each post: ``carry`` columns, piece_pos and piece.
 
     Pieces equal to a stop word (exact, any list) are dropped; the others keep
     their position among the non-empty pieces, their order and repeats.
+    Posts that are ``gathered`` on purpose stay in their partitions.
     """
     stop = bounded_broadcast(load_stop_words(stop_words).withColumnRenamed("word", "_stop"))
-    exploded = spread(posts).select(
+    exploded = (posts if gathered else spread(posts)).select(
         *carry, F.posexplode(pieces(clean_text(F.col("tweet")))).alias("piece_pos", "piece")
     )
     return exploded.join(stop, F.col("piece") == F.col("_stop"), "left_anti")
 
 
-def tokenize(posts: DataFrame, stop_words: DataFrame, carry: Sequence[str] = ("id", "fetch_id")) -> DataFrame:
+def tokenize(
+    posts: DataFrame, stop_words: DataFrame, carry: Sequence[str] = ("id", "fetch_id"), gathered: bool = False
+) -> DataFrame:
     """Word tokens of each kept piece: ``carry``, piece_pos, sub_pos, token.
 
     Stop words are not checked again, so a stop word glued to an emoji
     survives as a token, as the tagger's own tokeniser behaves.
     """
-    kept = split_pieces(posts, stop_words, carry)
+    kept = split_pieces(posts, stop_words, carry, gathered)
     return kept.select(
         *carry, "piece_pos", F.posexplode(word_tokens(F.col("piece"))).alias("sub_pos", "token")
     )
@@ -80,10 +85,11 @@ def author_tokens(
     stop_words: DataFrame,
     match: str = AUTHOR_MATCH_BOTH,
     carry: Sequence[str] = ("id", "fetch_id"),
+    gathered: bool = False,
 ) -> DataFrame:
     """Tokens left after the author filter, with ``carry`` columns."""
     need = list(dict.fromkeys([*carry, "username", "name"]))
-    toks = tokenize(posts, stop_words, carry=need).where(author_keep(match))
+    toks = tokenize(posts, stop_words, need, gathered).where(author_keep(match))
     return toks.select(*carry, "piece_pos", "sub_pos", "token")
 
 
@@ -93,18 +99,20 @@ def enrich(
     stop_words: DataFrame,
     author_match: str = AUTHOR_MATCH_BOTH,
     with_positions: bool = False,
+    gathered: bool = False,
 ) -> DataFrame:
     """Tagged fact rows of the selected posts.
 
     One row per posts row, token occurrence and lexicon emotion of the token:
     repeated rows and repeated words each give rows; tokens without a pair
     and posts whose words all miss give nothing.  Columns are the fact
-    table's; ``with_positions`` adds piece_pos and sub_pos.
+    table's; ``with_positions`` adds piece_pos and sub_pos.  Posts that are
+    ``gathered`` on purpose are tagged in their partitions.
     """
     # Every piece and token is a row with its post. As one value, the post is copied whole instead of column by column.
     post = F.struct(*POST_COLUMNS, "fetch_id").alias("_post")
     posts = flatten_list_columns(selected).select("tweet", "username", "name", post)
-    toks = author_tokens(posts, stop_words, author_match, carry=["_post"])
+    toks = author_tokens(posts, stop_words, author_match, ["_post"], gathered)
     lex = bounded_broadcast(load_lexicon(lexicon).withColumnRenamed("word", "_word"))
     tagged = toks.join(lex, F.col("token") == F.col("_word"))
     cols = [

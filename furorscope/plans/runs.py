@@ -169,7 +169,7 @@ def retag_posts(spark: SparkSession, base: str, lexicon: DataFrame, table_name:
     """
     land = Landing(spark, base)
     table = tables.store_table(spark, _store(spark, base), table_name)
-    jobs.catch_up(table, land.posts(), lambda posts: jobs.fact_rows(posts, land.lexicon(), land.stop_words()))
+    jobs.catch_up(table, land.posts(), lambda posts: jobs.fact_rows(posts, land.lexicon(), land.stop_words(), gathered=True))
     return retag.retag(table, _selected(spark, base), land.lexicon(), lexicon, land.stop_words())
 
 
@@ -385,7 +385,7 @@ def daily_threat_brief(spark: SparkSession, base: str, table_name: str = "tweets
     """The daily brief from the stored table of all terms, after adding the fetches that it doesn't have yet."""
     table = tables.store_table(spark, _store(spark, base), table_name)
     land = Landing(spark, base)
-    jobs.catch_up(table, land.posts(), lambda posts: jobs.all_terms_fact_rows(posts, land.lexicon(), land.stop_words()))
+    jobs.catch_up(table, land.posts(), lambda posts: jobs.all_terms_fact_rows(posts, land.lexicon(), land.stop_words(), gathered=True))
     return attacks.daily_brief(table.read(), threats.score(table.read(), by=["search"]))
 
 

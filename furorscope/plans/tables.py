@@ -40,6 +40,15 @@ def post_day() -> Column:
     return F.coalesce(utc_day(F.col("date")), F.lit(dt.date(1970, 1, 1)))
 
 
+def gather_days(posts: DataFrame) -> DataFrame:
+    """``posts`` with those of a day in few partitions; adaptive execution splits an unusually large day.
+
+    Tagging makes several wide rows of a post and leaves them where it is, so
+    posts are gathered before it at a fraction of the cost.
+    """
+    return posts.withColumn(DAY, post_day()).hint("rebalance", DAY)
+
+
 def store_table(spark: SparkSession, home: str, name: str = MAIN_TABLE) -> FactTable:
     """The table ``name`` kept under the folder ``home``, which has a database of its own."""
     database = f"posts_{zlib.crc32(home.encode()):08x}"
@@ -70,19 +79,20 @@ class FactTable:
                 raise ValueError(f"table {self.name} already lives at {location.data_type}, not {self.path}")
         return self
 
-    def write_fetches(self, fact: DataFrame, fetches: DataFrame | None = None) -> None:
+    def write_fetches(self, fact: DataFrame, fetches: DataFrame | None = None, gathered: bool = False) -> None:
         """Write ``fact`` in place of what the table holds of its fetches.
 
         ``fetches`` (``fetch_id``) names all fetches that ``fact`` was made from,
         also those without rows; by default they are those in ``fact``.  A write
-        that was cut off can run again.
+        that was cut off can run again.  Rows tagged from posts that
+        :func:`gather_days` brought together are ``gathered`` and written where they are.
         """
         fetches = (fact if fetches is None else fetches).select("fetch_id").distinct()
         stored = self.spark.table(self.name)
         held = stored.join(bounded_broadcast(fetches), "fetch_id", "left_semi").select(DAY).distinct()
         days = [r[0] for r in held.collect()]
         if not days:
-            self._insert(fact, overwrite=False)
+            self._insert(fact, overwrite=False, gathered=gathered)
             return
         path = work_path(self.spark, "fetches")
         fact.select(*FACT_COLUMNS).write.parquet(path)
@@ -99,13 +109,14 @@ class FactTable:
         if gone:
             self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS {', '.join(gone)}")
 
-    def _insert(self, fact: DataFrame, overwrite: bool) -> None:
+    def _insert(self, fact: DataFrame, overwrite: bool, gathered: bool = False) -> None:
         """Add rows, or replace the days that they fall on.
 
-        Rows are rebalanced by day first: each lands in few files, and adaptive
-        execution splits a day that is unusually large.
+        Rows are rebalanced by day first, unless they are ``gathered``: each lands in
+        few files, and adaptive execution splits a day that is unusually large.
         """
-        rows = fact.select(*FACT_COLUMNS, post_day().alias(DAY)).hint("rebalance", DAY)
+        rows = fact.select(*FACT_COLUMNS, post_day().alias(DAY))
+        rows = rows if gathered else rows.hint("rebalance", DAY)
         key = "spark.sql.sources.partitionOverwriteMode"
         previous = self.spark.conf.get(key)
         self.spark.conf.set(key, "dynamic")

@@ -88,3 +88,9 @@ def test_no_posts_no_minutes(spark, words, scratch):
     ingest = MinuteIngest(spark, scratch).catch_up(landed(spark).limit(0), *words)
     assert ingest.log().count() == ingest.read().count() == 0
     assert upkeep.keep_up(spark, landed(spark).limit(0), *words, f"{scratch}/days").count() == 0
+
+
+def test_gathered_rows_of_a_day_lie_together(spark, words):
+    fact = jobs.fact_rows(landed(spark).repartition(7), *words, gathered=True)
+    places = {(r.on, r.place) for r in fact.select(F.to_date("date").alias("on"), F.spark_partition_id().alias("place")).collect()}
+    assert len(places) == len({on for on, _ in places}) > 1
