@@ -19,6 +19,7 @@ from furorscope.operators.time import utc_day
 from furorscope.plans import jobs, tables
 from furorscope.plans.runlog import RunLog
 from furorscope.schema import DEFAULT_TERM
+from furorscope.session import work_path
 
 UPKEEP_LOG = StructType(
     [
@@ -48,7 +49,10 @@ def keep_up(
     """Run every day of fetches, up to ``until``, that isn't in the log yet; return the log."""
     table = tables.store_table(spark, home)
     log = RunLog(spark, f"{home}/upkeep-log", UPKEEP_LOG)
-    days = fetch_days(posts)
+    # Stored, so that the runs of all days read a row for each fetch instead of all posts.
+    path = work_path(spark, "fetch-days")
+    fetch_days(posts).write.parquet(path)
+    days = spark.read.schema("fetch_id bigint, run_day date").parquet(path)
     waiting = days.groupBy("run_day").agg(F.min("fetch_id").alias("first"), F.max("fetch_id").alias("last"))
     if until is not None:
         waiting = waiting.where(F.col("run_day") <= F.lit(until))
@@ -59,7 +63,8 @@ def keep_up(
         # The range of ids reaches the scan as a filter; the join picks the day's own.
         near = posts.where(F.col("fetch_id").between(day.first, day.last))
         landed = near.join(bounded_broadcast(fetches), "fetch_id", "left_semi").select(posts.columns)
-        table.write_fetches(jobs.fact_rows(landed, lexicon, stop_words, term), fetches)
+        fact = jobs.fact_rows(landed, lexicon, stop_words, term, gathered=True)
+        table.write_fetches(fact, fetches, gathered=True)
         added = table.read().where(F.col("fetch_id").between(day.first, day.last)).join(fetches, "fetch_id", "left_semi").count()
         deleted = tables.purge(table)
         left = table.read().count()

@@ -90,6 +90,19 @@ def test_no_posts_no_minutes(spark, words, scratch):
     assert upkeep.keep_up(spark, landed(spark).limit(0), *words, f"{scratch}/days").count() == 0
 
 
+def test_upkeep_reads_the_posts_few_times(spark, words, scratch):
+    posts, read = landed(spark), spark.sparkContext.accumulator(0)
+
+    def note(row):
+        read.add(1)
+        return row
+
+    noted = spark.createDataFrame(posts.rdd.map(note), posts.schema)
+    days = upkeep.keep_up(spark, noted, *words, scratch).count()
+    # Once for the days of all fetches, and for each day its posts.
+    assert days > 1 and read.value <= posts.count() * (1 + 2 * days)
+
+
 def test_gathered_rows_of_a_day_lie_together(spark, words):
     fact = jobs.fact_rows(landed(spark).repartition(7), *words, gathered=True)
     places = {(r.on, r.place) for r in fact.select(F.to_date("date").alias("on"), F.spark_partition_id().alias("place")).collect()}
