@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 import os
 import random
 from array import array
@@ -9,7 +10,7 @@ from array import array
 import pytest
 from tokenizers import Tokenizer
 
-from furorscope.llm.bpe import encode_texts
+from furorscope.llm.bpe import _forget, encode_texts
 
 PATH = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
@@ -63,3 +64,22 @@ def test_whole_table(spark, data_root, tokenizer):
 
 def test_empty_table(spark):
     assert encode_texts(spark.createDataFrame([], "doc_id long, text string"), PATH).collect() == []
+
+
+def test_freed_memory_goes_back_to_the_system():
+    def resident() -> int:
+        with open("/proc/self/statm") as f:
+            return int(f.read().split()[1]) * os.sysconf("SC_PAGE_SIZE")
+
+    c = ctypes.CDLL(None)
+    c.malloc.restype, c.free.argtypes = ctypes.c_void_p, [ctypes.c_void_p]
+    blocks = [c.malloc(1000) for _ in range(100_000)]
+    for b in blocks:
+        ctypes.memset(b, 1, 1000)
+    # The last block stays, so that the C library can't shrink its heap by itself.
+    for b in blocks[:-1]:
+        c.free(b)
+    before = resident()
+    _forget()
+    assert before - resident() > 50_000_000
+    c.free(blocks[-1])
