@@ -10,7 +10,7 @@ from array import array
 import pytest
 from tokenizers import Tokenizer
 
-from furorscope.llm.bpe import _forget, encode_texts
+from furorscope.llm.bpe import ChunkEncoder, _encoder, _forget, encode_texts
 
 PATH = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
@@ -54,6 +54,22 @@ def test_odd_and_long_texts(spark, tokenizer):
     check(got, texts, tokenizer)
 
 
+def test_plain_words_go_to_the_model(tokenizer):
+    draw, encoder = random.Random(3), ChunkEncoder(PATH)
+    assert encoder.model
+    marks = "!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~"
+    words = [draw.choice(["", " ", "\n"]) + "".join(draw.choices("abcdeirstABST", k=draw.randint(1, 12))) + "".join(draw.choices(marks, k=draw.randint(0, 3))) for _ in range(5000)]
+    for word, ids in zip(words, encoder._known(words), strict=True):
+        assert array("I", ids).tolist() == tokenizer.encode(word, add_special_tokens=False).ids, word
+
+
+def test_a_worker_reads_the_tokenizer_once():
+    encoder = _encoder(PATH, True)
+    encoder._known(["word"])
+    _forget()
+    assert _encoder(PATH, True) is encoder and not encoder.words
+
+
 def test_whole_table(spark, data_root, tokenizer):
     docs = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet")
     texts = {r.doc_id: r.text for r in docs.collect()}
