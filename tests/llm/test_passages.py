@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import random
+from itertools import combinations
 
 import numpy as np
 
-from furorscope.llm.passages import common_run, compact_windows, find_passages, windows
+from furorscope.llm.passages import common_run, compact_windows, fewest, find_passages, hopeful_spans, windows
 
 
 def test_compact_windows_hold_every_passage_by_its_least_value():
@@ -115,3 +116,22 @@ def test_equal_texts_are_one_passage_each(spark):
 
 def test_empty_table(spark):
     assert find_passages(spark.createDataFrame([], "doc_id long, text string")).collect() == []
+
+
+def test_fewest_passages_cover_the_same_words():
+    draw, covered = random.Random(1), lambda found: {w for first, size, _ in found for w in range(first, first + size)}
+    for _ in range(500):
+        found = [(draw.randrange(60), draw.randint(5, 30), k) for k in range(draw.randint(0, 7))]
+        least = min(len(c) for n in range(len(found) + 1) for c in combinations(found, n) if covered(c) == covered(found))
+        kept = list(fewest(found))
+        assert covered(kept) == covered(found) and len(kept) == least
+
+
+def test_parts_with_many_words_of_their_own_hold_no_passage():
+    words = np.random.default_rng(2).integers(1, 2**62, 300).astype(np.uint64)
+    alone = np.zeros(296, bool)
+    for changed in range(10, 200, 20):
+        alone[changed - 4 : changed + 1] = True
+    (first, last), = hopeful_spans(words, alone, 5, 46, 0.8)
+    # The 105 tokens after the last change make up for the five changes before them.
+    assert (first, last) == (91, 295)
