@@ -15,7 +15,7 @@ import zlib
 
 from pyspark.sql import DataFrame, SparkSession
 
-from furorscope.operators import analytics, attacks, audit, campaigns, duplicates, influence, reports, selection, tagging, threats
+from furorscope.operators import analytics, attacks, audit, campaigns, duplicates, influence, partitioning, reports, selection, tagging, threats
 from furorscope.plans import jobs, line_ingest, minutes, retag, tables, upkeep
 from furorscope.plans.landing import Landing
 from furorscope.schema import DEFAULT_TERM, POSTS
@@ -359,9 +359,15 @@ def threat_surges(spark: SparkSession, base: str, min_posts: int = 5, factor: in
 def surge_causes(spark: SparkSession, base: str, k: int = 10) -> DataFrame:
     """What each surge is about: the words that its posts hold far more often than those of the day before."""
     land = Landing(spark, base)
-    by_term = threats.score(_all_terms_fact(spark, base), by=["search"]).select("search", "id", "date", "negativity_factor")
-    selected = selection.select_own_term(land.posts()).join(by_term.select("search", "id"), ["search", "id"], "left_semi")
-    tokens = tagging.author_tokens(selected, land.stop_words(), carry=("search", "id")).select("search", "id", "token")
+    scored = threats.score(_all_terms_fact(spark, base), by=["search"]).select("search", "id", "date")
+    # Stored, so that the surges, the choice of posts and the count of their words don't each tag all posts.
+    path = work_path(spark, "threats-by-term")
+    scored.write.parquet(path)
+    by_term = spark.read.schema(scored.schema).parquet(path)
+    # Spread before the join, as counting the partitions of a join runs its shuffles.
+    selected = partitioning.spread(selection.select_own_term(land.posts()))
+    hostile = selected.join(by_term.select("search", "id"), ["search", "id"], "left_semi")
+    tokens = tagging.author_tokens(hostile, land.stop_words(), carry=("search", "id"), gathered=True).select("search", "id", "token")
     return attacks.surge_causes(attacks.threat_surges(by_term, land.posts()), by_term, tokens, k)
 
 

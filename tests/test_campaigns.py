@@ -125,6 +125,21 @@ def test_causes_of_surges_match_plain_counts(spark):
     assert want and bag(got.collect()) == bag(want)
 
 
+def test_causes_of_surges_count_odd_posts_once(spark, scratch):
+    # Made-up posts: six hostile ones in an hour, each fetched twice and once more as a copy; others lack text or names.
+    start = dt.datetime(2026, 3, 2, tzinfo=dt.timezone.utc)
+    rows = [post(1, "x", date=start)]
+    for fetch in (1, 2, 2):
+        rows += [post(i, "x awful outage", date=start + 30 * HOUR, fetch_id=fetch) for i in range(10, 16)]
+    rows += [post(16, None, date=start + 30 * HOUR), post(17, "x awful", username=None, name=None, date=start + 30 * HOUR)]
+    rows += [post(18, "x awful", search=None, date=start + 30 * HOUR), post(19, "x awful", username=None, date=start + 20 * HOUR)]
+    posts_frame(spark, rows).write.parquet(f"{scratch}/posts.parquet")
+    spark.createDataFrame([("awful", "fear"), ("awful", "anger")], "word string, sentiment string").write.parquet(f"{scratch}/lexicon.parquet")
+    spark.createDataFrame([("the", "made up")], "word string, source string").write.parquet(f"{scratch}/stop_words.parquet")
+    got = [tuple(r)[2:] for r in runs.surge_causes(spark, scratch).orderBy("word_rank").collect()]
+    assert got == [(1, "outage", 6, 0, 6.0)]
+
+
 def test_a_retagged_table_equals_one_made_with_the_new_lexicon(spark, data_root, scratch):
     land = Landing(spark, f"{data_root}/sf0.001")
     posts, old, stop = land.posts(), land.lexicon(), land.stop_words()

@@ -67,3 +67,9 @@ def test_tagging_copies_a_post_as_one_value(spark, base):
     # What each piece and token takes along: its post, and what the author filter needs.
     carried = re.findall(r"^Arguments: posexplode\(.*\), \[([^\]]*)\], false", plan(runs.enrich_posts(spark, base)), flags=re.M)
     assert len(carried) == 2 and all(x.count("#") <= 4 for x in carried)
+
+
+def test_causes_of_surges_tag_the_posts_once(spark, base):
+    # The hostile posts are stored; the plan reads posts for their words and for the time of the first one.
+    text = plan(runs.surge_causes(spark, base))
+    assert len(re.findall(r"^Location: .*/posts\.parquet", text, flags=re.M)) == 2
