@@ -79,17 +79,21 @@ class FactTable:
                 raise ValueError(f"table {self.name} already lives at {location.data_type}, not {self.path}")
         return self
 
-    def write_fetches(self, fact: DataFrame, fetches: DataFrame | None = None, gathered: bool = False) -> None:
+    def write_fetches(
+        self, fact: DataFrame, fetches: DataFrame | None = None, gathered: bool = False, between: tuple[int, int] | None = None
+    ) -> None:
         """Write ``fact`` in place of what the table holds of its fetches.
 
         ``fetches`` (``fetch_id``) names all fetches that ``fact`` was made from,
         also those without rows; by default they are those in ``fact``.  A write
         that was cut off can run again.  Rows tagged from posts that
         :func:`gather_days` brought together are ``gathered`` and written where they are.
+        If all fetches lie ``between`` two ids, files without such ids aren't searched for them.
         """
         fetches = (fact if fetches is None else fetches).select("fetch_id").distinct()
         stored = self.spark.table(self.name)
-        held = stored.join(bounded_broadcast(fetches), "fetch_id", "left_semi").select(DAY).distinct()
+        near = stored.where(F.col("fetch_id").between(*between)) if between else stored
+        held = near.join(bounded_broadcast(fetches), "fetch_id", "left_semi").select(DAY).distinct()
         days = [r[0] for r in held.collect()]
         if not days:
             self._insert(fact, overwrite=False, gathered=gathered)

@@ -49,14 +49,13 @@ def keep_up(
     """Run every day of fetches, up to ``until``, that isn't in the log yet; return the log."""
     table = tables.store_table(spark, home)
     log = RunLog(spark, f"{home}/upkeep-log", UPKEEP_LOG)
-    # Stored, so that the runs of all days read a row for each fetch instead of all posts.
+    # Stored by day, so that each day's run reads a row for each of its own fetches instead of all posts.
     path = work_path(spark, "fetch-days")
-    fetch_days(posts).write.parquet(path)
+    fetch_days(posts).hint("rebalance", "run_day").write.partitionBy("run_day").parquet(path)
     days = spark.read.schema("fetch_id bigint, run_day date").parquet(path)
     waiting = days.groupBy("run_day").agg(F.min("fetch_id").alias("first"), F.max("fetch_id").alias("last"))
     if until is not None:
         waiting = waiting.where(F.col("run_day") <= F.lit(until))
-    left = table.read().count()
     # A row for each day.
     for day in waiting.join(log.read(), "run_day", "left_anti").orderBy("run_day").collect():
         fetches = days.where(F.col("run_day") == day.run_day).select("fetch_id")
@@ -64,7 +63,7 @@ def keep_up(
         near = posts.where(F.col("fetch_id").between(day.first, day.last))
         landed = near.join(bounded_broadcast(fetches), "fetch_id", "left_semi").select(posts.columns)
         fact = jobs.fact_rows(landed, lexicon, stop_words, term, gathered=True)
-        table.write_fetches(fact, fetches, gathered=True)
+        table.write_fetches(fact, fetches, gathered=True, between=(day.first, day.last))
         added = table.read().where(F.col("fetch_id").between(day.first, day.last)).join(fetches, "fetch_id", "left_semi").count()
         deleted = tables.purge(table)
         left = table.read().count()

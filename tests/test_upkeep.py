@@ -103,6 +103,22 @@ def test_upkeep_reads_the_posts_few_times(spark, words, scratch):
     assert days > 1 and read.value <= posts.count() * (1 + 2 * days)
 
 
+def test_a_day_reads_its_own_fetches(spark, words, scratch, monkeypatch):
+    seen, write = [], tables.FactTable.write_fetches
+
+    def watched(table, fact, fetches, **kwargs):
+        files = fetches.select("fetch_id", F.input_file_name().alias("file")).collect()
+        seen.append(({r.fetch_id for r in files}, {r.file for r in files}))
+        write(table, fact, fetches, **kwargs)
+
+    monkeypatch.setattr(tables.FactTable, "write_fetches", watched)
+    upkeep.keep_up(spark, landed(spark), *words, scratch)
+    assert [fetches for fetches, _ in seen] == [{1}, {2}, {3}, {4, 5}]
+    # No file holds the fetches of two days.
+    files = [file for _, own in seen for file in own]
+    assert len(files) == len(set(files))
+
+
 def test_gathered_rows_of_a_day_lie_together(spark, words):
     fact = jobs.fact_rows(landed(spark).repartition(7), *words, gathered=True)
     places = {(r.on, r.place) for r in fact.select(F.to_date("date").alias("on"), F.spark_partition_id().alias("place")).collect()}
