retag_history: store tagged rows without sorting them by day

Symptom: retag_history spilled 211 MB to disk for 500,000 posts (67 MB).
Evidence: All of the spill came from the two writes of the stored table. Spark sorts a task's wide rows by day before writing them, though the rows of a day already lie together and a task has few days.
Fix: A task keeps the files of up to 20 days open and writes each row as it comes. If it meets more days, the rows that are left are sorted as before. This holds for every job that writes the table.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 979 -> 978 s, shuffle 3.79 -> 3.65 GB, spill 3.65 -> 0.00 GB, read 3.29 -> 3.23 GB, longest task 26 -> 24 s, peak JVM execution memory of a task 1208 -> 135 MB; at 6 GB of input CPU 3698 -> 3616 s, shuffle 23.76 -> 22.15 GB, spill 22.84 -> 0.00 GB, read 20.22 -> 19.71 GB, longest task 29 -> 30 s, peak JVM execution memory of a task 1074 -> 135 MB; with hot keys, at 1 GB of input CPU 1002 -> 906 s, shuffle 3.80 -> 3.64 GB, spill 3.67 -> 0.00 GB, read 3.28 -> 3.22 GB, longest task 28 -> 24 s, peak JVM execution memory of a task 1208 -> 135 MB.

@@ -29,6 +29,8 @@ MAIN_TABLE = "tweets"
 VIEW_NAMES = ("all_tweets", "active_threats1", "active_threats2", "dupe_checker")
 #: Rows to delete that are sent to every task, a file name and a row number each.
 MAX_BROADCAST_DELETES = 500_000
+#: Days that a task writes side by side; it sorts the rows that are left when it meets more.
+MAX_OPEN_DAYS = 20
 
 DAY = "post_day"
 
@@ -117,17 +119,25 @@ class FactTable:
         """Add rows, or replace the days that they fall on.
 
         Rows are rebalanced by day first, unless they are ``gathered``: each lands in
-        few files, and adaptive execution splits a day that is unusually large.
+        few files, and adaptive execution splits a day that is unusually large.  A task
+        has few days then and keeps their files open, as sorting wide rows by day would
+        hold them all in memory or spill them.
         """
         rows = fact.select(*FACT_COLUMNS, post_day().alias(DAY))
         rows = rows if gathered else rows.hint("rebalance", DAY)
-        key = "spark.sql.sources.partitionOverwriteMode"
-        previous = self.spark.conf.get(key)
-        self.spark.conf.set(key, "dynamic")
+        conf = self.spark.conf
+        needed = {
+            "spark.sql.sources.partitionOverwriteMode": "dynamic",
+            "spark.sql.maxConcurrentOutputFileWriters": str(MAX_OPEN_DAYS),
+        }
+        previous = {key: conf.get(key) for key in needed}
         try:
+            for key, value in needed.items():
+                conf.set(key, value)
             rows.write.insertInto(self.name, overwrite=overwrite)
         finally:
-            self.spark.conf.set(key, previous)
+            for key, value in previous.items():
+                conf.set(key, value)
 
     def last_fetch(self) -> int | None:
         """The largest id of the fetches ingested, with or without rows."""

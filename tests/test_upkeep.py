@@ -6,6 +6,7 @@ import datetime as dt
 
 import pytest
 from made_posts import bag, post, posts_frame
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from furorscope.operators import duplicates
@@ -123,3 +124,22 @@ def test_gathered_rows_of_a_day_lie_together(spark, words):
     fact = jobs.fact_rows(landed(spark).repartition(7), *words, gathered=True)
     places = {(r.on, r.place) for r in fact.select(F.to_date("date").alias("on"), F.spark_partition_id().alias("place")).collect()}
     assert len(places) == len({on for on, _ in places}) > 1
+
+
+def test_wide_rows_are_not_sorted_to_be_stored(spark, words, scratch, monkeypatch):
+    # More days in one task than it may have open, one of them unknown.
+    monkeypatch.setattr(tables, "MAX_OPEN_DAYS", 2, raising=False)
+    plans, insert = [], DataFrameWriter.insertInto
+
+    def watched(writer, name, overwrite=None):
+        writer._df.createOrReplaceTempView("written")
+        plans.append(spark.sql(f"EXPLAIN INSERT INTO {name} SELECT * FROM written").first()[0])
+        insert(writer, name, overwrite)
+
+    monkeypatch.setattr(DataFrameWriter, "insertInto", watched)
+    posts = posts_frame(spark, [post(i, "velmora awful", date=at(i % 5)) for i in range(20)] + [post(30, "velmora outage") | {"date": None}])
+    fact = jobs.fact_rows(posts, *words).coalesce(1)
+    table = tables.store_table(spark, scratch)
+    table.write_fetches(fact, gathered=True)
+    assert bag(table.read().collect()) == bag(fact.select(*FACT_COLUMNS).collect())
+    assert plans and all("WriteFiles" in x and "Sort" not in x for x in plans)
